@@ -47,10 +47,9 @@ def unique_bigrams(words: Column | str, drop_last: bool = True) -> Column:
     """
     w = col_(words)
     n_pairs = F.size(w) - (2 if drop_last else 1)
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.greatest(n_pairs - 1, F.lit(-1))),
-        lambda i: F.concat_ws(" ", F.get(w, i), F.get(w, i + 1)),
-    )
+    firsts = F.slice(w, 1, F.greatest(n_pairs, F.lit(0)))
+    seconds = F.slice(w, 2, F.greatest(n_pairs, F.lit(0)))
+    pairs = F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b))
     counted = F.when(n_pairs > 0, F.size(F.array_distinct(pairs))).otherwise(0)
     return counted.cast("long")
 
