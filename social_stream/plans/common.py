@@ -18,8 +18,17 @@ class Events:
     likes: DataFrame      # every like row
 
 
+# Columns the analyses use; narrowing before deduplication keeps long texts out of the shuffle.
+POST_COLUMNS = ["post_id", "person_id", "creation_date", "content", "forum_id", "received_at"]
+COMMENT_COLUMNS = ["comment_id", "person_id", "creation_date", "reply_to_post_id",
+                   "reply_to_comment_id", "received_at"]
+LIKE_COLUMNS = ["person_id", "post_id", "creation_date", "received_at"]
+
+
 def events_from(posts: DataFrame, comments: DataFrame, likes: DataFrame) -> Events:
-    return Events(dedup.distinct_posts(posts), dedup.distinct_comments(comments), likes)
+    return Events(dedup.distinct_posts(posts.select(*POST_COLUMNS)),
+                  dedup.distinct_comments(comments.select(*COMMENT_COLUMNS)),
+                  likes.select(*LIKE_COLUMNS))
 
 
 def load_events(spark: SparkSession, root: str) -> Events:
@@ -28,9 +37,13 @@ def load_events(spark: SparkSession, root: str) -> Events:
                        read_table(spark, root, "like_events"))
 
 
+def known_posts(ev: Events) -> DataFrame:
+    return ev.posts.select("post_id")
+
+
 def linked_comments(ev: Events) -> DataFrame:
     """Comments with their root post (see ``threads.link_replies``)."""
-    return threads.link_replies(ev.comments, ev.posts.select("post_id"))
+    return threads.link_replies(ev.comments, known_posts(ev))
 
 
 def activity_of(ev: Events) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,18 +52,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     """Compute ``df`` once and cut its lineage for the iterations that follow.
 
-    The rows are written to the shared checkpoint folder, so the plans of later iterations stay
-    small and a lost executor costs no recomputation.
+    The rows are written as a Parquet table under the shared checkpoint folder and read back,
+    so later plans stay small, a lost executor costs no recomputation, and the optimizer sees
+    the table's real size. (An eager ``checkpoint()`` would run the plan twice.)
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    base = checkpoint_dir(df.sparkSession)
+    if base is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor shares")
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/social_stream-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def release(df: DataFrame) -> None:
-    """Drop a persisted intermediate result (no-op for checkpointed ones)."""
+    """Forget an intermediate result of ``materialize`` (its files stay with the checkpoint
+    folder's other files)."""
     if df.storageLevel != StorageLevel.NONE:
         df.unpersist()
