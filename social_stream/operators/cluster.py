@@ -162,8 +162,10 @@ def knee_from_counts(values: DataFrame, group: Sequence[str] = (), percentile: f
     left_gap = F.when(F.col("w") > 1, F.lit(0.0)).otherwise(F.col("d2") - F.col("prev"))
     knee = (F.col("c") - 1 >= start) & F.col("next").isNotNull() & \
         ((F.col("next") - F.col("d2")) > F.lit(factor) * left_gap)
-    return ranked.where(knee).groupBy(*g).agg(
+    found = ranked.where(knee).groupBy(*g).agg(
         F.min("next").alias("threshold"), F.first("n").alias("n_points"))
+    # Without groups the aggregate yields one row even when no value qualifies.
+    return found.where(F.col("threshold").isNotNull())
 
 
 def knee_threshold(scored: DataFrame, percentile: float = 0.99, factor: float = 2.0,
