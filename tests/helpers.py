@@ -36,5 +36,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame):
     cols = list(actual.columns)
     a, e = rows_of(actual, cols), rows_of(expected, cols)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    missing = [r for r in e if r not in set(a)][:5]
-    assert a == e, f"first differences: {missing}"
+    if a != e:
+        seen = set(a)
+        missing = [r for r in e if r not in seen][:5]
+        raise AssertionError(f"first differences: {missing}")
