@@ -17,7 +17,8 @@ def _cell(v):
             v = v.replace(tzinfo=dt.timezone.utc)
         return ("ts", int(v.timestamp()))
     if isinstance(v, dt.date):
-        return ("date", v.isoformat())
+        midnight = dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc)
+        return ("ts", int(midnight.timestamp()))
     if hasattr(v, "item") and not hasattr(v, "__len__"):
         v = v.item()
     if isinstance(v, float):
