@@ -198,3 +198,32 @@ def with_timestamps(df: DataFrame, *columns: str) -> DataFrame:
 
 def tick_col(name: str = "tick") -> Column:
     return as_timestamp(name).alias(name)
+
+
+def active_ranges(activity: DataFrame, period: int, step: int, origin: int = 0) -> DataFrame:
+    """Runs of consecutive ticks at which each post is active: ``post_id, lo, hi`` (inclusive
+    ticks, epoch seconds). One row per bucket of activity, before any tick expansion."""
+    per_bucket = _bucketed(activity, step, origin).groupBy("post_id", "b").agg(
+        F.max("t").alias("m"))
+    w = Window.partitionBy("post_id").orderBy("b")
+    nxt = F.lead("b").over(w)
+    last_active = F.col("m") + F.lit(period - 1)
+    hi = F.when(nxt.isNull(), last_active).otherwise(F.least(nxt - F.lit(step), last_active))
+    ranges = per_bucket.select("post_id", F.col("b").alias("lo"), hi.alias("hi"))
+    on_grid = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / F.lit(step)).cast("long") * step
+    return ranges.where(F.col("hi") >= F.col("lo")).select("post_id", "lo", on_grid.alias("hi"))
+
+
+def merge_ranges(ranges: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
+    """Union of tick ranges per key as disjoint runs, expanded to one row per tick:
+    ``*keys, tick``. Overlapping and adjacent runs are merged before expanding."""
+    k = list(keys)
+    w = Window.partitionBy(*k).orderBy("lo", "hi")
+    reach = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reach.isNull() | (F.col("lo") > reach + F.lit(step)), 1).otherwise(0)
+    marked = ranges.withColumn("_start", starts)
+    grouped = marked.withColumn("_run", F.sum("_start").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = grouped.groupBy(*k, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    return runs.select(*k, F.explode(F.sequence("lo", "hi", F.lit(step).cast("long")))
+                       .alias("tick"))
