@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+import weakref
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: UTC event times, adaptive execution with skew-join
@@ -19,6 +18,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Paths of the tables written by ``materialize``, by the DataFrame that reads them.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def build_session(app_name: str = "social_stream", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings, overridden by ``conf``."""
@@ -30,26 +33,21 @@ def build_session(app_name: str = "social_stream", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the cluster.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for intermediate tables, which every executor can read.
 
-    The folder comes from the SparkContext, or else from the ``spark.checkpoint.dir`` setting,
-    which is then installed on the context. A session in local mode with neither gets a fresh
-    folder of its own, since there the machine is the whole cluster; otherwise None.
+    It is the SparkContext's checkpoint folder, or else the ``spark.checkpoint.dir`` setting. A
+    session with neither uses a folder inside its warehouse, which is shared as well.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
-        configured = tempfile.mkdtemp(prefix="social_stream-checkpoints-")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    return None
+    configured = (sc.getConf().get("spark.checkpoint.dir", None)
+                  or spark.conf.get("spark.checkpoint.dir", None)
+                  or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    sc.setCheckpointDir(configured)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def materialize(df: DataFrame, name: str = "step") -> DataFrame:
@@ -60,15 +58,20 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     the table's real size. (An eager ``checkpoint()`` would run the plan twice.)
     """
     base = checkpoint_dir(df.sparkSession)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor shares")
     path = f"{base.rstrip('/')}/social_stream-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
 
 
 def release(df: DataFrame) -> None:
-    """Forget an intermediate result of ``materialize`` (its files stay with the checkpoint
-    folder's other files)."""
-    if df.storageLevel != StorageLevel.NONE:
-        df.unpersist()
+    """Delete the files of a table that ``materialize`` wrote in this process.
+
+    Call it once nothing will read the table again; other DataFrames are left alone."""
+    path = _written.pop(df, None)
+    if path is not None:
+        jvm = df.sparkSession._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(
+            target, True)
