@@ -9,12 +9,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from social_stream.llm import (bpe, chat_format, exact_dedup, language_id, sharding, toxicity,
-                               vector_search)
+from social_stream.llm import (bpe, chat_format, exact_dedup, jaccard_join, language_id, mixing,
+                               sharding, toxicity, vector_search)
 from social_stream.llm.labelled_sample import held_out
 from social_stream.sources.tables import read_table
 
 SHARDS = 40
+#: Share of all words that each language is to have in the corpus.
+TARGET_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +105,42 @@ def nearest_vectors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
         F.forall("embedding", vector_search.is_finite).alias("usable"))
     vectors = vectors.where("usable").select("vec_id", "vector")
     return vector_search.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicate texts of every document, and its number of links."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return jaccard_join.near_duplicate_classes(docs)
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The sampling rate of every document that brings the languages to their target weights."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    return mixing.fit_rates(docs, TARGET_WEIGHTS, domain="lang")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents that the toxicity model does not reject."""
+    scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("doc"), "text"),
+                                     fit_document_toxicity(spark, root), keep=["doc"])
+    return scored.where(F.col("score") < 0.5).select("doc.*")
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each text."""
+    return exact_dedup.drop_copies(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each class of near duplicates."""
+    return jaccard_join.drop_near_duplicates(docs)
+
+
+def apply_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents drawn at the rates that bring the languages to their target weights."""
+    return mixing.draw(docs, TARGET_WEIGHTS, domain="lang")
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents' columns and their token ids."""
+    return bpe.encode_texts(docs, tokenizer())
