@@ -196,7 +196,8 @@ def _links(docs: DataFrame, texts: DataFrame, candidates: DataFrame, n: int,
         own = [np.unique(grams[a:b]).tobytes() for a, b in zip(begins[:-1], begins[1:])]
         return [pa.array(own, pa.binary())]
 
-    read = docs.select("node", "text").join(placed, "node")
+    # ``placed`` grows with the corpus, so it is never broadcast, however small it is today.
+    read = docs.select("node", "text").join(placed.hint("merge"), "node")
     read = add_columns(read, F.lower("text"), "grams binary", sets,
                        keep=["node", "component", "blocks", "block"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
