@@ -66,9 +66,8 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def fit_document_toxicity(spark: SparkSession, root: str) -> toxicity.FactorizationMachine:
     """A toxicity model of the labelled documents outside the held-out fifth."""
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    labels = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    return toxicity.fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

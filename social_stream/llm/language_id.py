@@ -128,13 +128,17 @@ def fit_languages(labelled: DataFrame, language: str = "lang", text: str = "text
                 pa.array([p[b] for p, b in zip(profiles, bins)], pa.list_(pa.float32()))]
 
     rows = add_columns(sample, _spelled(text), "bins array<int>, counts array<float>", sparse,
-                       most_rows=256, keep=[language]).toPandas()
+                       most_rows=256, keep=[language]).toArrow()
     if not len(rows):
         return LanguageModel()
     x = np.zeros((len(rows), BINS), np.float32)
-    for i, (bins, counts) in enumerate(zip(rows["bins"], rows["counts"])):
-        x[i, bins] = counts
-    labels = rows[language].to_numpy()
+    row = 0
+    for batch in rows.to_batches():
+        for bins, counts in zip(*(batch.column(c).to_numpy(zero_copy_only=False)
+                                  for c in ("bins", "counts"))):
+            x[row, bins] = counts
+            row += 1
+    labels = np.array(rows.column(language).to_pylist(), object)
     by_family: dict[str, list[str]] = {}
     for code in sorted(set(labels)):
         by_family.setdefault(FAMILY_OF.get(code.lower()[:2], code), []).append(code)

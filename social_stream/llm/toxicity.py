@@ -69,25 +69,26 @@ class FactorizationMachine:
 
 def _telling_terms(owner: np.ndarray, term: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
     """Terms whose chi-square value against the label is at least ``least``."""
-    values, place = np.unique(term, return_inverse=True)
-    n = np.bincount(place).astype(float)
-    hit = np.bincount(place, y[owner])
+    values, n = np.unique(term, return_counts=True)
+    positive, hits = np.unique(term[y[owner] == 1], return_counts=True)
+    hit = np.zeros(len(values))
+    hit[np.searchsorted(values, positive)] = hits
     share = y.mean()
     spread = n * share * (1 - share) * (1 - n / len(y))
     chi = (hit - n * share) ** 2 / np.maximum(spread, 1e-9)
     return values[(chi >= least) & (n >= 2)]
 
 
-def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id",
-                 per_label: int = 4000, least_chi_square: float = 15.0, n_factors: int = 4,
-                 epochs: int = 100, seed: int = 1) -> FactorizationMachine:
-    """Fit on about ``per_label`` rows of each label, chosen by a hash of ``key``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text",
+                 key: str = "doc_id", per_label: int = 3000, least_chi_square: float = 15.0,
+                 n_factors: int = 4, epochs: int = 100, seed: int = 1) -> FactorizationMachine:
+    """Fit on the texts of about ``per_label`` rows of each label, chosen by a hash of ``key``.
 
-    Whole texts are read, and equal texts count once. Labels are 0 and 1; other labels are left out.
-    Without rows of both labels, every text gets the share of label 1 among them (0.01 at least,
-    0.99 at most) or, without any row, 0.01."""
-    labelled = labelled.where(F.col(label).isin(0, 1))
-    sample = sample_per_label(labelled, label, per_label, key)
+    ``labels`` has ``key`` and ``label``, 0 or 1; rows with another label are left out. Whole texts
+    are read, and equal texts count once. Without rows of both labels, every text gets the share of
+    label 1 among them (0.01 at least, 0.99 at most) or, without any row, 0.01."""
+    sample = sample_per_label(labels.where(F.col(label).isin(0, 1)).select(key, label), label,
+                              per_label, key)
 
     def distinct_terms(texts: pa.Array) -> list[pa.Array]:
         owner, term = terms(texts)
@@ -96,22 +97,26 @@ def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text",
         edges = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(edges), pa.array(term.astype(np.int32)))]
 
-    lower = F.lower(F.coalesce(F.col(text), F.lit("")))
-    rows = add_columns(sample, lower, "terms array<int>", distinct_terms, keep=[label]).toPandas()
-    once = {np.asarray(t).tobytes(): (y, np.asarray(t)) for y, t in zip(rows[label], rows["terms"])}
+    # The sample is bounded by ``per_label``, so it always fits a broadcast.
+    read = docs.select(key, F.lower(F.coalesce(F.col(text), F.lit(""))).alias("lower")).join(
+        F.broadcast(sample), key)
+    rows = add_columns(read, F.col("lower"), "terms array<int>", distinct_terms,
+                       keep=[label]).toArrow().to_batches()
+    once = {t.tobytes(): (y, t) for batch in rows for y, t in zip(
+        batch.column(label).to_pylist(), batch.column("terms").to_numpy(zero_copy_only=False))}
     once = [once[k] for k in sorted(once)]
     y = np.array([v for v, _ in once], float)
     if len(y) == 0 or y.min() == y.max():
         share = min(max(float(y.mean()) if len(y) else 0.0, 0.01), 0.99)
         return FactorizationMachine(np.empty(0, np.int64), float(np.log(share / (1 - share))),
                                     np.empty(0), np.empty((0, n_factors)))
-    owner = np.repeat(np.arange(len(once)), [len(t) for _, t in once])
-    term = np.concatenate([t for _, t in once]).astype(np.int64)
+    owner = np.repeat(np.arange(len(once), dtype=np.int32), [len(t) for _, t in once])
+    term = np.concatenate([t for _, t in once])
     chosen = _telling_terms(owner, term, y, least_chi_square)
     taken = np.isin(term, chosen)
     x = np.zeros((len(once), len(chosen)), np.float32)
     x[owner[taken], np.searchsorted(chosen, term[taken])] = 1
-    return _descend(chosen, x, y, n_factors, epochs, np.random.default_rng(seed))
+    return _descend(chosen.astype(np.int64), x, y, n_factors, epochs, np.random.default_rng(seed))
 
 
 def _descend(chosen: np.ndarray, x: np.ndarray, y: np.ndarray, n_factors: int, epochs: int,
