@@ -92,7 +92,7 @@ def _described(docs: DataFrame, n: int) -> DataFrame:
                        "words long, grams int, signature binary", describe, keep=["id", "node"])
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Sorted rows in tables that never end within a group of equal ``key``."""
     rest = None
     for batch in batches:
@@ -126,7 +126,7 @@ def _candidates(texts: DataFrame, similarity: float, recall: float) -> DataFrame
            .repartition("bucket").sortWithinPartitions("bucket", "run", "node"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "bucket"):
+        for table in whole_groups(batches, "bucket"):
             n = len(table)
             bucket, node = (table.column(c).to_numpy() for c in ("bucket", "node"))
             run, values = (np.frombuffer(b"".join(table.column(c).to_pylist()), ">u4").reshape(n, -1)
@@ -207,7 +207,7 @@ def _links(docs: DataFrame, texts: DataFrame, candidates: DataFrame, n: int,
            .repartition("pair").sortWithinPartitions("pair", "node"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "pair"):
+        for table in whole_groups(batches, "pair"):
             pair, node, block = (table.column(c).to_numpy() for c in ("pair", "node", "block"))
             grams = table.column("grams")
             edges = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1], [True])))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_stream.llm import (bpe, chat_format, exact_dedup, jaccard_join, language_id, mixing,
-                               sharding, toxicity, vector_search)
+                               sharding, suffix_dedup, toxicity, vector_search)
 from social_stream.llm.labelled_sample import held_out
 from social_stream.sources.tables import read_table
 
@@ -118,6 +118,14 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     return mixing.fit_rates(docs, TARGET_WEIGHTS, domain="lang")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the passages of 50 bytes that an earlier one has."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    left = suffix_dedup.remove_repeats(docs)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the toxicity model does not reject."""
     scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("doc"), "text"),
