@@ -42,28 +42,36 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     from one round's digit to the next; they change the cost, never the result.
     """
     added = ("keep_id", "group_size", "kept")
-    folded = fold_ascii(F.col(f"row.{text_column}")).cast("binary")
-    rows = (docs.select(F.struct("*").alias("row"))
-            .select("row", F.col(f"row.{id_column}").alias("id"), folded.alias("bytes"))
-            .withColumn("size", F.octet_length("bytes"))
-            .withColumn("digit", F.substring("bytes", 1, first_digit)))
+    others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in added]
+    return _mark(docs, id_column, text_column, first_digit, growth).select(*others, *added)
+
+
+def _mark(docs: DataFrame, id_column: str, text_column: str, first_digit: int = 32,
+          growth: int = 16) -> DataFrame:
+    """``row, keep_id, group_size, kept``, where ``row`` holds the columns of ``docs``.
+
+    Both joins shuffle: their smaller side grows with the corpus, however small it is today."""
+    folded = fold_ascii(F.col("row").getField(text_column)).cast("binary")
+    rows = docs.select(F.struct("*").alias("row")).select(
+        "row", F.octet_length(folded).alias("size"),
+        F.substring(folded, 1, first_digit).alias("digit"))
     shared = (rows.groupBy("size", "digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     # The row numbers only have to be distinct, and are fixed once the table is written.
     marked = materialize(
-        rows.join(shared, ["size", "digit"], "left")
-        .select("row", "id", "size", F.when(F.col("n") > 1, F.col("bytes")).alias("rest"),
+        rows.join(shared.hint("merge"), ["size", "digit"], "left")
+        .select("row", "size", (F.col("n") > 1).alias("shared"),
                 F.monotonically_increasing_id().alias("number")), "exact-rows")
 
-    copies = _radix_rounds(marked.where(F.col("rest").isNotNull()), first_digit, growth)
+    identity = F.col("row").getField(id_column)
+    copies = _radix_rounds(marked.where("shared").select(
+        "size", identity.alias("id"), "number", folded.alias("rest")), first_digit, growth)
     best = copies.groupBy("group").agg(F.max(F.struct("id", "number")).alias("best"),
                                        F.count(F.lit(1)).alias("members"))
     member = copies.join(best, "group").select("number", "best", "members")
-    result = marked.join(member, "number", "left")
+    result = marked.join(member.hint("merge"), "number", "left")
     alone = F.col("members").isNull()
-    others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in added]
     return result.select(
-        *others,
-        F.when(alone, F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
+        "row", F.when(alone, identity).otherwise(F.col("best.id")).alias("keep_id"),
         F.coalesce("members", F.lit(1)).cast("long").alias("group_size"),
         (alone | (F.col("best.number") == F.col("number"))).alias("kept"))
 
@@ -96,7 +104,4 @@ def _radix_rounds(rows: DataFrame, first_digit: int, growth: int) -> DataFrame:
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another row has too; the largest id of each group stays."""
-    marked = mark_copies(docs.select(F.struct("*").alias("doc"),
-                                     F.col(id_column).alias("id"), F.col(text_column).alias("text")),
-                         "id", "text")
-    return marked.where("kept").select("doc.*")
+    return _mark(docs, id_column, text_column).where("kept").select("row.*")

@@ -276,4 +276,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     kept = classes.groupBy("component").agg(F.min(F.struct("id", "node"))["node"].alias("node"))
     rows = docs.select(F.struct("*").alias("doc"),
                        F.xxhash64(id_column, text_column).alias("node"))
-    return rows.join(kept, "node", "left_semi").select("doc.*")
+    return rows.join(kept.hint("merge"), "node", "left_semi").select("doc.*")

@@ -116,5 +116,7 @@ def draw(docs: DataFrame, targets: dict[str, float], domain: str, text: str = "t
     copies = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
     drawn = rates.select("id", copies.alias("copies")).where("copies > 0")
     rows = docs.select(F.struct("*").alias("doc"))
+    # The rates grow with the corpus, so they are never broadcast, however few they are today.
+    drawn = drawn.hint("merge")
     return (rows.join(drawn, rows["doc"][key].eqNullSafe(drawn["id"]))
             .select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))
