@@ -19,12 +19,13 @@ GENDERS = ("male", "female")
 # Place types accepted for places (case-sensitive).
 PLACE_TYPES = ("continent", "country", "city")
 
-DIGITS = r"^[0-9]+$"
-RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+# ``\z`` is the very end; ``$`` would let a final newline pass.
+DIGITS = r"\A[0-9]+\z"
+RFC3339 = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+           r"([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z")
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-IPV4 = r"^" + r"\.".join([_OCTET] * 4) + r"$"
-ID_LIST = r"^\[[0-9]+(, [0-9]+)*\]$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+IPV4 = r"\A" + r"\.".join([_OCTET] * 4) + r"\z"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def fields(line: Column | str) -> Column:
@@ -47,8 +48,14 @@ def event_time(s: Column | str) -> Column:
     """An RFC 3339 date-time with ``Z`` or a ``+hh:mm`` offset, as an instant truncated to the
     whole second; null otherwise (including impossible dates)."""
     s = col_(s)
-    parsed = F.upper(s).try_cast("timestamp")
-    return F.when(s.rlike(RFC3339), F.date_trunc("second", parsed))
+    # A cast takes offsets up to 18 hours only, so the offset is subtracted apart.
+    local = F.concat(F.upper(F.substring(s, 1, 19)), F.lit("Z")).try_cast("timestamp")
+    offset = F.right(s, F.lit(6))
+    seconds = (F.substring(offset, 2, 2).try_cast("int") * 3600
+               + F.substring(offset, 5, 2).try_cast("int") * 60)
+    seconds = (F.when(F.lower(s).endswith("z"), 0).when(offset.startswith("-"), -seconds)
+               .otherwise(seconds))
+    return F.when(s.rlike(RFC3339), F.timestamp_seconds(F.unix_seconds(local) - seconds))
 
 
 def id_list(s: Column | str) -> Column:
@@ -56,10 +63,10 @@ def id_list(s: Column | str) -> Column:
     text has another shape or an element is not a valid id."""
     s = col_(s)
     inner = F.split(F.substring(s, 2, F.length(s) - 2), ", ")
-    ids = F.transform(inner, lambda x: x.try_cast("bigint"))
+    ids = F.transform(inner, as_id)
     empty = F.array().cast("array<bigint>")
     return (F.when((s == "") | (s == "[]"), empty)
-            .when(s.rlike(ID_LIST) & F.forall(ids, lambda x: x.isNotNull()), ids))
+            .when(s.startswith("[") & s.endswith("]") & F.forall(ids, lambda x: x.isNotNull()), ids))
 
 
 def is_ipv4(s: Column | str) -> Column:

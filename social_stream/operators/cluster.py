@@ -128,8 +128,7 @@ def kmeans(points: DataFrame, init: Sequence[Sequence[float]], point: str = "poi
         if moved < tol:
             return [(c, means[i][1]) for i, c in enumerate(centres)]
         centres = [means[i][0] for i in range(len(centres))]
-    means = _means(points, centres, point, weight) if centres else {}
-    return [(c, means.get(i, (c, 0))[1]) for i, c in enumerate(centres)]
+    raise RuntimeError(f"k-means still moves after {max_iter} iterations")
 
 
 def prune(fitted: Sequence[tuple[list[float], int]], min_coverage: int) -> list[tuple[int, list[float], int]]:
@@ -233,9 +232,7 @@ def _lloyd(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray, tol: flo
         centres = means
     if len(centres) == 0:
         return centres, np.zeros(0, dtype=np.int64)
-    d2 = ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    n = np.bincount(d2.argmin(axis=1), weights=weights, minlength=len(centres))
-    return centres, n.astype(np.int64)
+    raise RuntimeError(f"k-means still moves after {max_iter} iterations")
 
 
 def _knee(values: np.ndarray, weights: np.ndarray, percentile: float, factor: float) -> float | None:

@@ -11,10 +11,6 @@ round's state is materialised to cut the lineage. Comments whose chain never rea
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,64 +69,8 @@ def _double_pointers(state: DataFrame) -> DataFrame:
     return state.where(F.col("status").isNotNull()).unionByName(stepped)
 
 
-TAIL_SCHEMA = "comment_id long, status string, post_id long, depth int, nxt long, dist int"
-
-
-def _finish_tail(rows: pd.DataFrame) -> pd.DataFrame:
-    """Follow the pointers of the last open comments to their end, in one small group.
-
-    ``rows`` holds the open comments and the resolved comments they point to; chains through
-    open comments end at a resolved comment, an unknown id, or a cycle."""
-    state = {int(r.comment_id): r for r in rows.itertuples(index=False)}
-    done: dict[int, tuple[str, object, object]] = {}
-    for cid, r in state.items():
-        if r.status is not None:
-            done[cid] = (r.status, r.post_id, r.depth)
-    out = []
-    for cid, r in state.items():
-        if r.status is not None or cid in done:
-            continue
-        path, seen, cur = [], set(), cid
-        while True:
-            if cur in done:
-                status, post, depth = done[cur]
-                break
-            node = state.get(cur)
-            if node is None:
-                status, post, depth = UNKNOWN_COMMENT, None, None
-                break
-            if cur in seen:
-                status, post, depth = CYCLE, None, None
-                break
-            seen.add(cur)
-            path.append((cur, int(node.dist)))
-            cur = int(node.nxt)
-        if status in (NO_PARENT, UNKNOWN_POST, ORPHAN_PARENT):
-            status = ORPHAN_PARENT
-        for node_id, dist in reversed(path):
-            if status == LINKED:
-                depth = depth + dist
-            done[node_id] = (status, post, depth)
-        for node_id, _ in path:
-            if state[node_id].status is None:
-                s, pid, d = done[node_id]
-                out.append((node_id, s, pid, d, None, None))
-    return pd.DataFrame(out, columns=["comment_id", "status", "post_id", "depth", "nxt", "dist"])
-
-
-def _resolve_tail(state: DataFrame) -> DataFrame:
-    open_rows = state.where(F.col("status").isNull())
-    targets = state.where(F.col("status").isNotNull()).join(
-        open_rows.select(F.col("nxt").alias("comment_id")).distinct(), "comment_id", "left_semi")
-    tail = open_rows.unionByName(targets).withColumn("_tail", F.lit(0))
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    finished = tail.groupBy("_tail").applyInPandas(
-        lambda pdf: _finish_tail(pdf.drop(columns=["_tail"])), TAIL_SCHEMA)
-    return state.where(F.col("status").isNotNull()).unionByName(finished)
-
-
 def resolve_threads(comments: DataFrame, posts: DataFrame, max_rounds: int = 32,
-                    jumps_per_round: int = 1, tail_limit: int = 100_000) -> DataFrame:
+                    jumps_per_round: int = 1) -> DataFrame:
     """Status of every comment: its root post and depth, or why it has none.
 
     ``comments`` must hold one row per comment_id (see ``dedup.distinct_comments``) with
@@ -139,19 +79,14 @@ def resolve_threads(comments: DataFrame, posts: DataFrame, max_rounds: int = 32,
     ``no_parent, unknown_post, unknown_comment, cycle, orphan_parent``. Times play no part.
 
     Each materialised round takes ``jumps_per_round`` pointer jumps, so a chain of depth ``d``
-    needs about ``log2(d) / jumps_per_round`` rounds. Once at most ``tail_limit`` comments are
-    still open (typically a few long chains and cycles), they and the resolved comments they
-    point to, at most twice that many rows, are finished in a single grouped step instead of
-    further rounds; the check bounds that group whatever the input size.
+    needs about ``log2(d) / jumps_per_round`` rounds. Should comments that can still be linked be
+    left after ``max_rounds``, an error is raised.
     """
     state = materialize(_initial_state(comments, posts), "threads")
     n_open = state.where(F.col("status").isNull()).count()
     for _ in range(max_rounds):
         if n_open == 0:
             break
-        if n_open <= tail_limit:
-            state = _resolve_tail(state)
-            break
         stepped = state
         for _ in range(jumps_per_round):
             stepped = _double_pointers(stepped)
@@ -162,6 +97,8 @@ def resolve_threads(comments: DataFrame, posts: DataFrame, max_rounds: int = 32,
         if remaining == n_open:
             break  # nothing resolved this round: the rest circle without reaching a post
         n_open = remaining
+    else:
+        raise RuntimeError(f"{n_open} comments are still open after {max_rounds} rounds")
     return state.select(
         "comment_id",
         F.coalesce(F.col("status"), F.lit(CYCLE)).alias("status"),

@@ -38,6 +38,12 @@ def reply_depths(spark: SparkSession, root: str) -> DataFrame:
     return linked.select("comment_id", "post_id", F.col("depth").cast("int").alias("depth"))
 
 
+def thread_depth_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per root post, the number of linked comments at each depth."""
+    return reply_depths(spark, root).groupBy("post_id", "depth").agg(
+        F.count(F.lit(1)).alias("comments"))
+
+
 def thread_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Per root post: comments, replies, distinct commenters, first and last comment."""
     activity = activity_of(load_events(spark, root)).where(F.col("kind") != act.LIKE)

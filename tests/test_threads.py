@@ -1,5 +1,3 @@
-import pytest
-
 from social_stream.operators import threads
 
 COMMENTS = "comment_id long, reply_to_post_id long, reply_to_comment_id long"
@@ -12,18 +10,16 @@ def resolve(spark, comments, posts, **kw):
     return {r.comment_id: (r.status, r.post_id, r.depth) for r in out}
 
 
-@pytest.mark.parametrize("tail_limit", [0, 100_000])
-def test_golden_linking(spark, tail_limit):
+def test_golden_linking(spark):
     # Posts 1-3; comments answer posts or comments, some before their parents.
     comments = [(1, 1, None), (2, 3, None), (3, None, 2), (4, None, 1), (5, None, 3),
                 (6, None, 2)]
-    got = resolve(spark, comments, [1, 2, 3], tail_limit=tail_limit)
+    got = resolve(spark, comments, [1, 2, 3])
     assert {k: v[1] for k, v in got.items()} == {1: 1, 2: 3, 3: 3, 4: 1, 5: 3, 6: 3}
     assert got[5][2] == 3 and got[1][2] == 1
 
 
-@pytest.mark.parametrize("tail_limit", [0, 100_000])
-def test_orphans_and_reasons(spark, tail_limit):
+def test_orphans_and_reasons(spark):
     comments = [
         (10, None, None),      # no parent
         (11, 99, None),        # unknown post
@@ -36,7 +32,7 @@ def test_orphans_and_reasons(spark, tail_limit):
         (20, 1, None),
         (21, 1, 20),           # both parents: linked through the post, still a reply
     ]
-    got = resolve(spark, comments, [1], tail_limit=tail_limit)
+    got = resolve(spark, comments, [1])
     reasons = {k: v[0] for k, v in got.items()}
     assert reasons == {10: "no_parent", 11: "unknown_post", 12: "orphan_parent",
                        13: "unknown_comment", 14: "unknown_comment", 15: "cycle", 16: "cycle",
@@ -44,11 +40,17 @@ def test_orphans_and_reasons(spark, tail_limit):
     assert got[18][1:] == (1, 2) and got[21][1:] == (1, 1)
 
 
-@pytest.mark.parametrize("tail_limit", [0, 100_000])
-def test_deep_chain_listed_before_parents(spark, tail_limit):
+def test_deep_chain_listed_before_parents(spark):
     depth = 200
     comments = [(1000 + i, None, 1000 + i - 1) for i in range(depth, 0, -1)]
     comments.append((1000, 7, None))
-    got = resolve(spark, comments, [7], tail_limit=tail_limit)
+    got = resolve(spark, comments, [7])
     assert all(v[0] == "linked" and v[1] == 7 for v in got.values())
     assert got[1000 + depth][2] == depth + 1
+
+
+def test_large_ids_link_exactly(spark):
+    top = 2**63 - 1
+    comments = [(top - 4, None, top - 3), (top - 3, None, top - 2), (top - 2, top, None)]
+    got = resolve(spark, comments, [top])
+    assert {k: v[:2] for k, v in got.items()} == {top - k: ("linked", top) for k in (2, 3, 4)}
