@@ -50,18 +50,18 @@ def first_touches(activity: DataFrame) -> DataFrame:
     return activity.groupBy("post_id", "person_id").agg(F.min("t").alias("first_t"))
 
 
-def _tick_rows(per_bucket: DataFrame, period: int, step: int,
+def tick_rows(per_bucket: DataFrame, period: int, step: int,
                measures: Sequence[str] = (), running: Sequence[str] = ()) -> DataFrame:
     """Expand per-(post, bucket) rows into one row per tick at which the post is active.
 
     ``per_bucket`` has ``post_id``, ``b`` (a tick), ``m`` (latest ``t`` among the events first
-    seen at ``b``) and ``measures``; ``running`` names measures to total from the start. Returns
-    ``post_id, tick, m`` and the measures, ``tick`` in epoch seconds.
+    counted at ``b``) and ``measures``; ``running`` names measures to total from the start. Returns
+    ``post_id, tick, m`` (the latest ``t`` so far) and the measures, ``tick`` in epoch seconds.
     """
     w = Window.partitionBy("post_id").orderBy("b")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = [F.sum(c).over(upto).alias(c) if c in running else F.col(c) for c in measures]
-    cum = per_bucket.select("post_id", "b", "m", *cols, F.lead("b").over(w).alias("next_b"))
+    cum = per_bucket.select("post_id", "b", F.max("m").over(upto).alias("m"), *cols, F.lead("b").over(w).alias("next_b"))
     last_active = F.col("m") + F.lit(period - 1)
     hi = F.when(F.col("next_b").isNull(), last_active).otherwise(
         F.least(F.col("next_b") - F.lit(step), last_active))
@@ -110,7 +110,7 @@ def active_posts(activity: DataFrame, period: int = 43200, step: int = 1800,
     """
     per_bucket = _bucketed(activity, step, origin).groupBy("post_id", "b").agg(
         F.max("t").alias("m"))
-    rows = _tick_rows(per_bucket, period, step)
+    rows = tick_rows(per_bucket, period, step)
     if not revive:
         rows = _drop_expired(rows, activity, period, expiry_step, origin)
     return rows.select("tick", "post_id", F.col("m").alias("last_activity"))
@@ -128,7 +128,7 @@ def comment_counts(activity: DataFrame, period: int = 43200, step: int = 1800,
         F.max("t").alias("m"),
         F.count_if(kind == COMMENT).alias("comments"),
         F.count_if(kind == REPLY).alias("replies"))
-    rows = _tick_rows(per_bucket, period, step, ["comments", "replies"], ["comments", "replies"])
+    rows = tick_rows(per_bucket, period, step, ["comments", "replies"], ["comments", "replies"])
     if not revive:
         rows = _drop_expired(rows, activity, period, expiry_step, origin)
     return rows.select("tick", "post_id", "comments", "replies")
@@ -146,7 +146,7 @@ def engaged_user_counts(activity: DataFrame, period: int = 43200, step: int = 36
                  .groupBy("post_id", first_tick("first_t", step, origin).alias("b"))
                  .agg(F.count("*").alias("engaged_users")))
     per_bucket = latest.join(newcomers, ["post_id", "b"], "left").fillna(0, ["engaged_users"])
-    rows = _tick_rows(per_bucket, period, step, ["engaged_users"], ["engaged_users"])
+    rows = tick_rows(per_bucket, period, step, ["engaged_users"], ["engaged_users"])
     return rows.select("tick", "post_id", "engaged_users")
 
 
@@ -166,7 +166,7 @@ def approx_engaged_user_counts(activity: DataFrame, period: int = 43200, step: i
         "post_id", "b", "m",
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(upto)).cast("double")
         .alias("engaged_users"))
-    rows = _tick_rows(merged, period, step, ["engaged_users"])
+    rows = tick_rows(merged, period, step, ["engaged_users"])
     return rows.select("tick", "post_id", "engaged_users")
 
 
