@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from social_stream.operators import activity as act
 from social_stream.plans.common import load_activity
 from social_stream.plans.sql_common import ACTIVITY_CTES, ticks_cte
+from social_stream.session import materialize, release
 
 PERIOD = 43200          # activity period of the statistics, seconds
 COUNT_STEP = 1800       # comment and reply counts every half hour
@@ -69,11 +70,12 @@ def post_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def write_post_stats(spark: SparkSession, root: str, out: str) -> None:
     """Write ``<out>/counts`` and ``<out>/people`` from one pass over the inputs."""
-    activity = load_activity(spark, root)
+    activity = materialize(load_activity(spark, root), "activity")
     _ts(act.comment_counts(activity, PERIOD, COUNT_STEP), "tick").write.mode(
         "overwrite").parquet(f"{out}/counts")
     _ts(act.engaged_user_counts(activity, PERIOD, PEOPLE_STEP), "tick").write.mode(
         "overwrite").parquet(f"{out}/people")
+    release(activity)
 
 
 def active_posts(spark: SparkSession, root: str) -> DataFrame:

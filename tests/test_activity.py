@@ -1,4 +1,5 @@
 from social_stream.operators import activity as act
+from social_stream.plans import post_stats
 
 SCHEMA = "post_id long, person_id long, t long, kind string"
 
@@ -50,3 +51,12 @@ def test_lifetime_counts_not_windowed(spark):
            for r in act.comment_counts(rows, period=150, step=100).collect()}
     assert got[100] == (1, 0) and got[600] == (1, 1) and got[1000] == (1, 1)
     assert 300 not in got
+
+
+def test_written_statistics_equal_the_returned_ones(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    post_stats.write_post_stats(spark, root, str(tmp_path))
+    written = post_stats.stats_union(spark.read.parquet(f"{tmp_path}/counts"),
+                                     spark.read.parquet(f"{tmp_path}/people"))
+    returned = post_stats.post_stats(spark, root)
+    assert written.exceptAll(returned).count() == 0 and written.count() == returned.count() > 0
