@@ -1,9 +1,8 @@
 """Near-duplicate texts: a self-join on the Jaccard similarity of their word n-grams.
 
-Candidates come from an LSH forest. Each tree orders the texts by a run of MinHash values, so that
-texts with a long common prefix stand together, as in a trie. A text is compared with the first one
-that shares its longest prefix. Where that is no match, the prefix is shortened step by step, down to
-the length at which the trees together reach the target recall.
+Candidates come from several tables of MinHash values. Texts that share a prefix of their values in a
+table meet in a bucket; the prefix is as long as the target recall over all tables allows. In a bucket,
+the signatures of all pairs are compared, so that a passage which many texts hold hides no match.
 
 Candidates are verified on their exact n-gram sets. Texts that candidate links connect are compared
 with each other in blocks of limited size, each pair once, and a block returns a count of links per
@@ -24,15 +23,15 @@ from social_stream.llm.components import connected_components
 from social_stream.llm.text_bytes import SpanHasher, add_columns, bytes_of, mix, words
 from social_stream.session import materialize
 
-TREES, DEPTH = 16, 8
+TABLES, DEPTH = 16, 8
 STEP = np.uint64(0xD6E8FEB86659FD93)
 BUCKET_ROWS, BLOCK_ROWS, BLOCK_GRAMS = 256, 128, 250_000
 
 
 def prefix_length(similarity: float, recall: float) -> int:
-    """The longest prefix with which a pair of this similarity meets in some tree often enough."""
+    """The longest prefix with which a pair of this similarity meets in some table often enough."""
     for length in range(DEPTH, 1, -1):
-        if 1 - (1 - similarity**length) ** TREES >= recall:
+        if 1 - (1 - similarity**length) ** TABLES >= recall:
             return length
     return 1
 
@@ -62,12 +61,12 @@ def word_grams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def signatures(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """``TREES * DEPTH`` MinHash values per text."""
-    found = np.full((len(begins) - 1, TREES * DEPTH), 0xFFFFFFFF, np.uint32)
+    """``TABLES * DEPTH`` MinHash values per text."""
+    found = np.full((len(begins) - 1, TABLES * DEPTH), 0xFFFFFFFF, np.uint32)
     some = np.diff(begins) > 0
     if len(grams):
         low = (grams >> np.uint64(32)).astype(np.uint32)
-        factors = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * STEP).astype(np.uint32)
+        factors = mix(np.arange(1, TABLES * DEPTH + 1, dtype=np.uint64) * STEP).astype(np.uint32)
         for k, factor in enumerate(factors | np.uint32(1)):
             found[some, k] = np.minimum.reduceat(low * factor, begins[:-1][some])
     return found
@@ -82,14 +81,15 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 
 def _described(docs: DataFrame, n: int) -> DataFrame:
+    """The signature's values, and a sketch of their last bytes, which is enough to compare texts."""
     def describe(texts: pa.Array) -> list[pa.Array]:
         grams, begins, order = word_grams(texts, n)
         found = signatures(grams, begins)
         return [pa.array(order.view(np.int64)), pa.array(np.diff(begins).astype(np.int32)),
-                _binary(found.astype(">u4"))]
+                _binary(found.astype(">u4")), _binary(found.astype(np.uint8))]
 
     return add_columns(docs, F.lower(F.coalesce(F.col("text"), F.lit(""))),
-                       "words long, grams int, signature binary", describe, keep=["id", "node"])
+                       "words long, grams int, signature binary, sketch binary", describe, keep=["id", "node"])
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -112,44 +112,47 @@ def _candidates(texts: DataFrame, similarity: float, recall: float) -> DataFrame
     """Edges ``a, b`` that connect texts which may be similar enough."""
     shortest = prefix_length(similarity, recall)
     # The share of equal MinHash values estimates the similarity with this standard deviation.
-    least = similarity - 4 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
-    runs = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
+    least = similarity - 4 * (similarity * (1 - similarity) / (TABLES * DEPTH)) ** 0.5
+    prefixes = F.transform(F.sequence(F.lit(0), F.lit(TABLES - 1)), lambda t: F.xxhash64(
         t, F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * shortest))))
-    rows = texts.where("grams > 0").select("node", F.posexplode(runs).alias("tree", "prefix"))
+    rows = texts.where("grams > 0").select("node", F.explode(prefixes).alias("prefix"))
     shared = rows.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     chunk = F.pmod(F.xxhash64("node", "prefix"), F.ceil(F.col("n") / BUCKET_ROWS).cast("long"))
-    met = rows.join(shared, "prefix").select("node", "tree",
-                                             F.xxhash64("prefix", chunk).alias("bucket"))
-    met = met.join(texts.select("node", "signature"), "node")
-    run = F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
-    met = (met.select("bucket", run.alias("run"), "node", "signature")
-           .repartition("bucket").sortWithinPartitions("bucket", "run", "node"))
+    met = rows.join(shared, "prefix").select("node", F.xxhash64("prefix", chunk).alias("bucket"))
+    met = (met.join(texts.select("node", "sketch"), "node")
+           .repartition("bucket").sortWithinPartitions("bucket", "node"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
-            n = len(table)
             bucket, node = (table.column(c).to_numpy() for c in ("bucket", "node"))
-            run, values = (np.frombuffer(b"".join(table.column(c).to_pylist()), ">u4").reshape(n, -1)
-                           for c in ("run", "signature"))
-            same = np.zeros((n, DEPTH + 1), bool)
-            same[1:, 0] = bucket[1:] == bucket[:-1]
-            same[1:, 1:] = same[1:, :1] & (run[1:] == run[:-1]).cumprod(1).astype(bool)
-            waiting = np.arange(n)
-            for length in [*range(DEPTH, shortest - 1, -1), 0]:
-                begins = np.where(same[:, length], 0, np.arange(n))
-                leader = np.maximum.accumulate(begins)[waiting]
-                alike = (values[waiting] == values[leader]).mean(1) >= least
-                found = alike & (leader != waiting)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node[waiting[found]]), pa.array(node[leader[found]])], names=["a", "b"])
-                waiting = waiting[~found]
+            values = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8)
+            values = values.reshape(len(table), -1).T
+            edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
+            root = np.arange(len(table))
+            for lo, hi in zip(edges[:-1], edges[1:]):
+                own = np.ascontiguousarray(values[:, lo:hi])
+                equal = (own[:, :, None] == own[:, None, :]).view(np.uint8).sum(0, dtype=np.uint8)
+                root[lo:hi] = lo + _least_connected(equal >= least * len(own))
+            found = root != np.arange(len(table))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(node[found]), pa.array(node[root[found]])], names=["a", "b"])
 
     return met.mapInArrow(link, "a long, b long").where("a <> b").distinct()
 
 
+def _least_connected(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row is connected with, by a symmetric matrix of links."""
+    root = np.arange(len(linked))
+    while True:
+        lower = np.minimum(root, np.where(linked, root, len(linked)).min(1))
+        if (lower == root).all():
+            return root
+        root = lower
+
+
 def _compare(nodes: np.ndarray, block: np.ndarray, sets: list[np.ndarray],
              similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each text and the smallest node it is connected with, over the pairs of this group:
+    """Links of each text and the smallest node it is connected with, for sorted nodes, over the pairs of this group:
     those between its two blocks or, where it has one block, all."""
     sizes = np.array([len(s) for s in sets])
     gram, place = np.unique(np.concatenate(sets), return_inverse=True)
@@ -170,12 +173,7 @@ def _compare(nodes: np.ndarray, block: np.ndarray, sets: list[np.ndarray],
     np.fill_diagonal(linked, False)
     if block.min() != block.max():
         linked &= block[:, None] != block[None, :]
-    root = np.argsort(np.argsort(nodes))
-    while True:
-        lower = np.minimum(root, np.where(linked, root[None, :], len(nodes)).min(1))
-        if (lower == root).all():
-            return linked.sum(1), np.sort(nodes)[root]
-        root = lower
+    return linked.sum(1), nodes[_least_connected(linked)]
 
 
 def _links(docs: DataFrame, texts: DataFrame, candidates: DataFrame, n: int,

@@ -97,3 +97,21 @@ def test_near_duplicates(spark):
     texts = {i: " ".join(re.findall(r"\w+", (t or "").lower())) for i, t in docs}
     for r in got:
         assert r.n_links == len({texts[b] for a, b in linked if a == r.doc_id} - {texts[r.doc_id]})
+
+
+def test_near_duplicates_that_share_a_passage_with_many_texts(spark):
+    draw = random.Random(11)
+    docs, pairs = [], []
+
+    def add(passage, more):
+        docs.append((len(docs), " ".join(passage + [f"w{draw.randrange(10**9)}" for _ in range(more)])))
+        return docs[-1][0]
+
+    for _ in range(15):
+        passage = [f"w{draw.randrange(10**9)}" for _ in range(100)]
+        for _ in range(150):
+            add(passage, 250)
+        pairs.append((add(passage, 40), add(passage, 40)))
+    got = {r.doc_id: r for r in jaccard_join.near_duplicate_classes(
+        spark.createDataFrame(docs, "doc_id long, text string"), similarity=0.5).collect()}
+    assert [(a, b) for a, b in pairs if got[b].class_id != a or got[b].n_links != 1] == []
