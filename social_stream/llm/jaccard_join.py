@@ -2,7 +2,8 @@
 
 Candidates come from several tables of MinHash values. Texts that share a prefix of their values in a
 table meet in a bucket; the prefix is as long as the target recall over all tables allows. In a bucket,
-the signatures of all pairs are compared, so that a passage which many texts hold hides no match.
+the signatures of all pairs are compared, so that a passage which many texts hold hides no match. A
+crowded bucket is cut into chunks, and each chunk meets itself and every other one.
 
 Candidates are verified on their exact n-gram sets. Texts that candidate links connect are compared
 with each other in blocks of limited size, each pair once, and a block returns a count of links per
@@ -117,22 +118,31 @@ def _candidates(texts: DataFrame, similarity: float, recall: float) -> DataFrame
         t, F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * shortest))))
     rows = texts.where("grams > 0").select("node", F.explode(prefixes).alias("prefix"))
     shared = rows.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    chunk = F.pmod(F.xxhash64("node", "prefix"), F.ceil(F.col("n") / BUCKET_ROWS).cast("long"))
-    met = rows.join(shared, "prefix").select("node", F.xxhash64("prefix", chunk).alias("bucket"))
+    chunks = F.ceil(F.col("n") / BUCKET_ROWS).cast("long")
+    met = rows.join(shared, "prefix").select(
+        "node", "prefix", F.pmod(F.xxhash64("node", "prefix"), chunks).alias("chunk"),
+        F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
+    bucket = F.xxhash64("prefix", F.least("chunk", "other"), F.greatest("chunk", "other"))
+    met = met.select("node", bucket.alias("bucket"),
+                     F.signum(F.col("chunk") - F.col("other")).cast("int").alias("side"))
     met = (met.join(texts.select("node", "sketch"), "node")
-           .repartition("bucket").sortWithinPartitions("bucket", "node"))
+           .repartition("bucket").sortWithinPartitions("bucket", "side", "node"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
-            bucket, node = (table.column(c).to_numpy() for c in ("bucket", "node"))
+            bucket, node, side = (table.column(c).to_numpy() for c in ("bucket", "node", "side"))
             values = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8)
             values = values.reshape(len(table), -1).T
             edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
             root = np.arange(len(table))
             for lo, hi in zip(edges[:-1], edges[1:]):
-                own = np.ascontiguousarray(values[:, lo:hi])
-                equal = (own[:, :, None] == own[:, None, :]).view(np.uint8).sum(0, dtype=np.uint8)
-                root[lo:hi] = lo + _least_connected(equal >= least * len(own))
+                # A chunk that meets itself has side 0 only; two chunks have the sides -1 and 1.
+                left, right = lo + np.searchsorted(side[lo:hi], [1, 0])
+                one, two = (np.ascontiguousarray(v) for v in (values[:, lo:left], values[:, right:hi]))
+                equal = (one[:, :, None] == two[:, None, :]).view(np.uint8).sum(0, dtype=np.uint8)
+                linked = np.zeros((hi - lo, hi - lo), bool)
+                linked[:left - lo, right - lo:] = equal >= least * len(one)
+                root[lo:hi] = lo + _least_connected(linked | linked.T)
             found = root != np.arange(len(table))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node[found]), pa.array(node[root[found]])], names=["a", "b"])

@@ -99,7 +99,9 @@ def test_near_duplicates(spark):
         assert r.n_links == len({texts[b] for a, b in linked if a == r.doc_id} - {texts[r.doc_id]})
 
 
-def test_near_duplicates_that_share_a_passage_with_many_texts(spark):
+@pytest.mark.parametrize("rows", [jaccard_join.BUCKET_ROWS, 4])
+def test_near_duplicates_that_share_a_passage_with_many_texts(spark, monkeypatch, rows):
+    monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", rows)
     draw = random.Random(11)
     docs, pairs = [], []
 
