@@ -160,10 +160,11 @@ def _least_connected(linked: np.ndarray) -> np.ndarray:
         root = lower
 
 
-def _compare(nodes: np.ndarray, block: np.ndarray, sets: list[np.ndarray],
+def _compare(nodes: np.ndarray, side: np.ndarray, sets: list[np.ndarray],
              similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each text and the smallest node it is connected with, for sorted nodes, over the pairs of this group:
-    those between its two blocks or, where it has one block, all."""
+    """Links of each text and the smallest node it is connected with, for sorted nodes, over the pairs of
+    this group: all pairs of a block that meets itself (side 0), or those between two blocks (sides -1
+    and 1), of which one may be empty."""
     sizes = np.array([len(s) for s in sets])
     gram, place = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -181,8 +182,7 @@ def _compare(nodes: np.ndarray, block: np.ndarray, sets: list[np.ndarray],
     union = sizes[:, None] + sizes[None, :] - common
     linked = common >= similarity * union - 1e-6
     np.fill_diagonal(linked, False)
-    if block.min() != block.max():
-        linked &= block[:, None] != block[None, :]
+    linked &= side[:, None] * side[None, :] <= 0
     return linked.sum(1), nodes[_least_connected(linked)]
 
 
@@ -211,18 +211,19 @@ def _links(docs: DataFrame, texts: DataFrame, candidates: DataFrame, n: int,
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = read.select("node", "component", "block", "grams", other.alias("other"))
     pair = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
-    met = (met.select(pair.alias("pair"), "node", "block", "grams")
+    side = F.signum(F.col("block") - F.col("other")).cast("int")
+    met = (met.select(pair.alias("pair"), "node", side.alias("side"), "grams")
            .repartition("pair").sortWithinPartitions("pair", "node"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "pair"):
-            pair, node, block = (table.column(c).to_numpy() for c in ("pair", "node", "block"))
+            pair, node, side = (table.column(c).to_numpy() for c in ("pair", "node", "side"))
             grams = table.column("grams")
             edges = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1], [True])))
             for lo, hi in zip(edges[:-1], edges[1:]):
                 own, first = np.unique(node[lo:hi], return_index=True)
                 own_sets = [np.frombuffer(grams[int(lo + i)].as_py(), np.uint64) for i in first]
-                links, root = _compare(own, block[lo:hi][first], own_sets, similarity)
+                links, root = _compare(own, side[lo:hi][first], own_sets, similarity)
                 some = links > 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own[some]), pa.array(links[some].astype(np.int64)),

@@ -117,3 +117,14 @@ def test_near_duplicates_that_share_a_passage_with_many_texts(spark, monkeypatch
     got = {r.doc_id: r for r in jaccard_join.near_duplicate_classes(
         spark.createDataFrame(docs, "doc_id long, text string"), similarity=0.5).collect()}
     assert [(a, b) for a, b in pairs if got[b].class_id != a or got[b].n_links != 1] == []
+
+
+def test_links_of_long_near_duplicates_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", 60)
+    docs = []
+    for k in range(0, 40, 2):
+        text = " ".join(f"w{k}x{i}" for i in range(100))
+        docs += [(k, text), (k + 1, text + " more")]
+    got = jaccard_join.near_duplicate_classes(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(i, i - i % 2, 1) for i, _ in docs}
