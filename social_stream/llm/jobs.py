@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from social_stream.llm import (bpe, chat_format, exact_dedup, jaccard_join, language_id, mixing,
-                               sharding, suffix_dedup, toxicity, vector_search)
+from social_stream.llm import (bpe, chat_format, exact_dedup, fill_middle, jaccard_join, language_id,
+                               mixing, sharding, suffix_dedup, toxicity, url_filter, vector_search)
 from social_stream.llm.labelled_sample import held_out
 from social_stream.sources.tables import read_table
 
@@ -18,6 +18,10 @@ SHARDS = 40
 #: Share of all words that each language is to have in the corpus.
 TARGET_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
+#: Parts of the web that are wanted or not, whatever their templates' record.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
+
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which documents have the same text, and which row of each group stays."""
@@ -126,6 +130,22 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
                        F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """How every document was rearranged to train infilling, and digests of it and of the restored text."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    made = fill_middle.fill_in_middle(docs, keep=["doc_id"])
+    return made.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def judge_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the url of every page is allowed, and the rule or path template that decided."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).drop("url")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the toxicity model does not reject."""
     scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("doc"), "text"),
