@@ -4,29 +4,19 @@ Feature points are arrays of doubles. Centres always number at most ``k``; they
 the plans as literal arrays, like broadcast model parameters, so assigning a point to its nearest
 centre is one expression per row, never a join of points with centres. Lloyd iterations run as
 one aggregation per iteration in which only the ``k`` new means reach the driver.
-
-The two vocabulary features are capped counts over 64, so every point lies on a 65 x 65 grid.
-The per-period refits therefore work on weighted grid cells: Spark reduces the posts to at most
-4,225 cells per period, and the chain of warm-started fits runs over those cell counts.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from social_stream.functions import text
-from social_stream.functions.timeutil import epoch_second, first_tick
 from social_stream.functions.vectors import sq_dist
-from social_stream.session import materialize
+from social_stream.session import materialize, release
 
 CAP = 64                # features are distinct counts capped at 64, divided by 64
 TOLERANCE = 1e-5        # Lloyd stops once the summed squared movement is below this
@@ -88,46 +78,62 @@ def assign_clusters(points: DataFrame, centres: Sequence[Sequence[float]],
         F.col("_near.d2").alias("d2"))
 
 
-def _means(points: DataFrame, centres: list[list[float]], point: str,
-           weight: str | None) -> dict[int, tuple[list[float], int]]:
-    dim = len(centres[0])
+Means = dict[int, tuple[list[float], int]]   # mean and number of the points nearest to each centre
+
+
+def nearest_means(points: DataFrame, centres: Sequence[Sequence[float]], point: str = "point",
+                  weight: str | None = None, group: str | None = None) -> dict[object, Means]:
+    """Mean and number of the points nearest to each centre, for every value of ``group``.
+
+    At most one row per group and centre reaches the driver. Centres without points are missing."""
     w = F.col(weight) if weight else F.lit(1)
-    assigned = points.select(nearest(point, centres)["position"].alias("position"),
+    key = F.col(group) if group else F.lit(0)
+    assigned = points.select(key.alias("_g"), nearest(point, centres)["position"].alias("position"),
                              F.col(point).alias("_p"), w.cast("long").alias("_w"))
-    sums = assigned.groupBy("position").agg(
+    sums = assigned.groupBy("_g", "position").agg(
         F.sum("_w").alias("n"),
-        *[F.sum(F.get("_p", i) * F.col("_w")).alias(f"s{i}") for i in range(dim)])
-    out = {}
-    for r in sums.collect():  # at most k rows
-        out[r["position"]] = ([r[f"s{i}"] / r["n"] for i in range(dim)], r["n"])
+        *[F.sum(F.get("_p", i) * F.col("_w")).alias(f"s{i}") for i in range(len(centres[0]))])
+    out: dict[object, Means] = {}
+    for r in sums.collect():
+        mean = [r[f"s{i}"] / r["n"] for i in range(len(centres[0]))]
+        out.setdefault(r["_g"], {})[r["position"]] = (mean, r["n"])
     return out
 
 
+def lloyd_step(centres: list[list[float]], means: Means, tol: float = TOLERANCE
+               ) -> tuple[list[list[float]], list[int] | None]:
+    """The centres after one step, and how many points each has if that was the last step.
+
+    If a centre got no points it is dropped and the others move (keeping their order) without a
+    convergence test. Otherwise, when the summed squared movement is below ``tol``, the centres from
+    before that move are kept."""
+    moved = [means[i][0] for i in range(len(centres)) if i in means]
+    if len(moved) == len(centres):
+        distance = sum(sum((a - b) ** 2 for a, b in zip(m, c)) for m, c in zip(moved, centres))
+        if distance < tol:
+            return centres, [means[i][1] for i in range(len(centres))]
+    return moved, None
+
+
 def kmeans(points: DataFrame, init: Sequence[Sequence[float]], point: str = "point",
            weight: str | None = None, tol: float = TOLERANCE,
            max_iter: int = 1000) -> list[tuple[list[float], int]]:
     """Lloyd's k-means from the given starting centres; returns ``[(centre, n_points)]``.
 
     Each iteration assigns every point to its nearest centre (lowest position on ties) and moves
-    each centre to the mean of its points. If a centre got no points it is dropped and the
-    others move (keeping their order) without a convergence test. Otherwise, when the summed
-    squared movement is below ``tol``, the centres from before that move are kept.
-    ``weight`` names an optional count column for pre-aggregated points.
+    each centre to the mean of its points (see ``lloyd_step``). ``weight`` names an optional count
+    column for pre-aggregated points.
     """
     centres = [list(map(float, c)) for c in init]
     points = materialize(points.select(point, *([weight] if weight else [])))
     for _ in range(max_iter):
         if not centres:
             return []
-        means = _means(points, centres, point, weight)
-        if len(means) < len(centres):
-            centres = [means[i][0] for i in range(len(centres)) if i in means]
-            continue
-        moved = sum(sum((a - b) ** 2 for a, b in zip(means[i][0], c))
-                    for i, c in enumerate(centres))
-        if moved < tol:
-            return [(c, means[i][1]) for i, c in enumerate(centres)]
-        centres = [means[i][0] for i in range(len(centres))]
+        means = nearest_means(points, centres, point, weight).get(0, {})
+        centres, counts = lloyd_step(centres, means, tol)
+        if counts is not None:
+            release(points)
+            return list(zip(centres, counts))
     raise RuntimeError(f"k-means still moves after {max_iter} iterations")
 
 
@@ -186,136 +192,3 @@ def flag_outliers_by(scored: DataFrame, thresholds: DataFrame, group: Sequence[s
     """Points with ``d2`` at or beyond the threshold of their group (one row per group)."""
     joined = scored.join(thresholds.select(*group, "threshold"), list(group))
     return joined.where(F.col("d2") >= F.col("threshold")).drop("threshold")
-
-
-# ---------------------------------------------------------------------------------------------
-# Periodic refits over grid cells
-
-CELL_SCHEMA = T.StructType([
-    T.StructField("tick", T.LongType()), T.StructField("ix", T.IntegerType()),
-    T.StructField("iy", T.IntegerType()), T.StructField("n", T.LongType())])
-
-REFIT_SCHEMA = T.StructType([
-    T.StructField("tick", T.LongType()), T.StructField("kind", T.StringType()),
-    T.StructField("position", T.IntegerType()), T.StructField("x", T.DoubleType()),
-    T.StructField("y", T.DoubleType()), T.StructField("n_points", T.LongType()),
-    T.StructField("ix", T.IntegerType()), T.StructField("iy", T.IntegerType()),
-    T.StructField("threshold", T.DoubleType()), T.StructField("n_history", T.LongType())])
-
-
-def feature_cells(features: DataFrame, step: int, cap: int = CAP, origin: int = 0) -> DataFrame:
-    """Points counted per (period tick, grid cell): ``tick, ix, iy, n``."""
-    cells = features.select(
-        first_tick(epoch_second("creation_date"), step, origin).alias("tick"),
-        F.least(F.col("unique_words"), F.lit(cap)).cast("int").alias("ix"),
-        F.least(F.col("unique_bigrams"), F.lit(cap)).cast("int").alias("iy"))
-    return cells.groupBy("tick", "ix", "iy").agg(F.count("*").alias("n"))
-
-
-def _lloyd(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray, tol: float,
-           max_iter: int) -> tuple[np.ndarray, np.ndarray]:
-    for _ in range(max_iter):
-        if len(centres) == 0:
-            break
-        d2 = ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        owner = d2.argmin(axis=1)
-        n = np.bincount(owner, weights=weights, minlength=len(centres))
-        sums = np.stack([np.bincount(owner, weights=weights * cells[:, j],
-                                     minlength=len(centres)) for j in range(cells.shape[1])], 1)
-        used = n > 0
-        means = sums[used] / n[used, None]
-        if not used.all():
-            centres = means
-            continue
-        if ((means - centres) ** 2).sum() < tol:
-            return centres, n.astype(np.int64)
-        centres = means
-    if len(centres) == 0:
-        return centres, np.zeros(0, dtype=np.int64)
-    raise RuntimeError(f"k-means still moves after {max_iter} iterations")
-
-
-def _knee(values: np.ndarray, weights: np.ndarray, percentile: float, factor: float) -> float | None:
-    """The rule of ``knee_from_counts`` on distinct values and their counts."""
-    v, inverse = np.unique(values, return_inverse=True)
-    w = np.bincount(inverse, weights=weights).astype(np.int64)
-    c = np.cumsum(w)
-    n = int(c[-1]) if len(c) else 0
-    start = max(1, int(math.floor(percentile * n)))
-    for j in range(len(v) - 1):
-        if c[j] - 1 < start:
-            continue
-        left = 0.0 if w[j] > 1 else v[j] - v[j - 1]
-        if v[j + 1] - v[j] > factor * left:
-            return float(v[j + 1])
-    return None
-
-
-def refit_chain(k: int = 10, min_coverage: int = 30, min_points: int = 2000,
-                percentile: float = 0.99, factor: float = 2.0, seed: int = 0,
-                step: int = 43200, cap: int = CAP, tol: float = TOLERANCE,
-                max_iter: int = 1000):
-    """A grouped-map function running the warm-started fits of every period in order.
-
-    Its input is the per-(tick, cell) point counts of all periods; at each tick whose history
-    (all earlier periods) holds more than ``min_points`` points, it tops the previous surviving
-    centres up to ``k`` with uniform random ones, refits, prunes centres covering fewer than
-    ``min_coverage`` points, and finds the knee threshold of the history's distances. It emits
-    the surviving centres (kind ``centre``) and the period's cells at or beyond the threshold
-    (kind ``outlier_cell``). The input is bounded by periods x grid cells, not by posts.
-    """
-    rng = np.random.default_rng(seed)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if pdf.empty:
-            return pd.DataFrame(out, columns=REFIT_SCHEMA.fieldNames())
-        pdf = pdf.sort_values("tick")
-        first, last = int(pdf["tick"].min()), int(pdf["tick"].max())
-        hist = np.zeros((cap + 1, cap + 1), dtype=np.int64)
-        by_tick = {t: g for t, g in pdf.groupby("tick")}
-        centres = np.zeros((0, 2))
-        for tick in range(first, last + step, step):
-            period = by_tick.get(tick)
-            if period is not None:
-                np.add.at(hist, (period["ix"].to_numpy(), period["iy"].to_numpy()),
-                          period["n"].to_numpy())
-            total = int(hist.sum())
-            if total <= min_points:
-                continue
-            ix, iy = np.nonzero(hist)
-            cells = np.stack([ix, iy], 1) / float(cap)
-            weights = hist[ix, iy].astype(np.float64)
-            start = np.vstack([centres, rng.random((max(0, k - len(centres)), 2))])
-            fitted, counts = _lloyd(cells, weights, start, tol, max_iter)
-            keep = counts >= min_coverage
-            centres = fitted[keep]
-            positions = np.nonzero(keep)[0]
-            for pos, c, n in zip(positions, centres, counts[keep]):
-                out.append((tick, "centre", int(pos), float(c[0]), float(c[1]), int(n),
-                            None, None, None, total))
-            if len(centres) == 0 or period is None:
-                continue
-            d2 = ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
-            threshold = _knee(d2, weights, percentile, factor)
-            if threshold is None:
-                continue
-            flagged = {(int(a), int(b)) for a, b, v in zip(ix, iy, d2) if v >= threshold}
-            for a, b in zip(period["ix"], period["iy"]):
-                if (int(a), int(b)) in flagged:
-                    out.append((tick, "outlier_cell", None, None, None, None, int(a), int(b),
-                                threshold, total))
-        return pd.DataFrame(out, columns=REFIT_SCHEMA.fieldNames())
-
-    return run
-
-
-def refit_outliers(cells: DataFrame, **params) -> DataFrame:
-    """Run ``refit_chain`` over per-period cell counts; see there for the output.
-
-    The grouped-map function is shipped by value, so Python workers need numpy and pandas but
-    not this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    one_chain = cells.withColumn("_chain", F.lit(0))
-    return one_chain.groupBy("_chain").applyInPandas(
-        lambda pdf: refit_chain(**params)(pdf.drop(columns=["_chain"])), REFIT_SCHEMA)

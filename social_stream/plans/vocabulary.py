@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from social_stream.functions import text
 from social_stream.functions.timeutil import as_timestamp, epoch_second, first_tick
-from social_stream.operators import cluster, dedup
+from social_stream.operators import cluster, dedup, refits
 from social_stream.session import materialize
 from social_stream.sources.tables import read_table
 
 STEP = 43200            # refit every 12 hours
-K = 10                  # clusters per fit
 MIN_COVERAGE = 30       # a centre must cover this many points to survive
 MIN_POINTS = 2000       # no output until the history holds more points than this
 PERCENTILE = 0.99       # the knee is searched from this rank upward
@@ -120,15 +119,9 @@ def outlier_authors_fixed_centres(spark: SparkSession, root: str) -> DataFrame:
     return flagged.select(as_timestamp("tick").alias("tick"), "person_id").distinct()
 
 
-def _cells(spark: SparkSession, root: str) -> DataFrame:
-    return cluster.feature_cells(features(spark, root), STEP)
-
-
 def _fit_all(spark: SparkSession, root: str) -> list[tuple[list[float], int]]:
-    cells = _cells(spark, root).groupBy("ix", "iy").agg(F.sum("n").alias("n")).select(
-        F.array((F.col("ix") / F.lit(float(cluster.CAP))),
-                (F.col("iy") / F.lit(float(cluster.CAP)))).alias("point"), "n")
-    return cluster.kmeans(cells, FIXED_CENTRES, weight="n")
+    points = features(spark, root).groupBy("point").agg(F.count("*").alias("n"))
+    return cluster.kmeans(points, FIXED_CENTRES, weight="n")
 
 
 def _centre_frame(spark: SparkSession, rows: list[tuple[int, list[float], int]]) -> DataFrame:
@@ -148,32 +141,29 @@ def prune_clusters(spark: SparkSession, root: str) -> DataFrame:
     return _centre_frame(spark, cluster.prune(_fit_all(spark, root), MIN_COVERAGE))
 
 
-def refits(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
-    return cluster.refit_outliers(_cells(spark, root), k=K, min_coverage=MIN_COVERAGE,
-                                  min_points=MIN_POINTS, percentile=PERCENTILE, seed=seed,
-                                  step=STEP)
+def _history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[refits.Fit]]:
+    """The posts' grid points, the running histogram of their cells and every period's fit."""
+    points = materialize(refits.grid_points(features(spark, root), STEP), "points")
+    histogram = materialize(refits.running_histogram(refits.cell_counts(points)), "histogram")
+    return points, histogram, refits.fit_periods(histogram)
 
 
 def refit_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Every 12 hours once history exceeds 2,000 points: the surviving refitted centres.
+    """Every 12 hours once history exceeds 2,000 points: the remaining refitted centres.
 
     Returns ``tick, position, x, y, n_points, n_history``."""
-    fits = refits(spark, root).where(F.col("kind") == "centre")
-    return fits.select(as_timestamp("tick").alias("tick"), "position", "x", "y", "n_points",
-                       "n_history")
+    return refits.centre_rows(spark, _history(spark, root)[2]).withColumn("tick", as_timestamp("tick"))
+
+
+def cluster_history(spark: SparkSession, root: str) -> DataFrame:
+    """The clusters as stored after each 12-hour refit, to follow how they move and grow."""
+    return refit_outliers(spark, root).drop("n_history")
 
 
 def unusual_activity(spark: SparkSession, root: str) -> DataFrame:
     """Every 12 hours, the authors of that period's posts far from every refitted cluster."""
-    posts = features(spark, root)
-    cells = posts.select(
-        first_tick(epoch_second("creation_date"), STEP).alias("tick"), "person_id",
-        F.least("unique_words", F.lit(cluster.CAP)).cast("int").alias("ix"),
-        F.least("unique_bigrams", F.lit(cluster.CAP)).cast("int").alias("iy"))
-    outliers = refits(spark, root).where(F.col("kind") == "outlier_cell").select(
-        "tick", "ix", "iy")
-    flagged = cells.join(outliers, ["tick", "ix", "iy"], "left_semi")
-    return flagged.select(as_timestamp("tick").alias("tick"), "person_id").distinct()
+    authors = refits.outlier_authors(*_history(spark, root))
+    return authors.select(as_timestamp("tick").alias("tick"), "person_id")
 
 
 # Reference SQL pieces: the same features in DuckDB's dialect; letters are \p{L} and \p{Nl}

@@ -1,10 +1,10 @@
-"""Streaming unusual activity: every 12-hour period, once closed, refits the vocabulary clusters
-on all earlier periods and reports the authors of that period's outlier posts.
+"""Streaming unusual activity: every 12-hour period, once complete, refits the vocabulary clusters and
+reports the authors of that period's outlier posts.
 
-Each micro-batch appends its on-time posts' feature cells to a points table. A period is closed
-when the latest event time seen, less the allowed disorder, has passed its end. For newly closed
-periods the seeded chain of warm-started fits runs over the closed periods' cell counts; it is
-deterministic, so a rerun of a batch writes the same authors."""
+The tables under ``store`` hold the results (``clusters``, ``authors``) and the model that the next fit starts
+from: the centres and the histogram of all history, at most 4,225 cells. A micro-batch reads these, the
+posts of periods still open and the ids of posts already counted, so it costs the same however long the
+history is."""
 
 from __future__ import annotations
 
@@ -12,57 +12,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from social_stream.functions.timeutil import epoch_second, first_tick
-from social_stream.operators import cluster, dedup, quality
-from social_stream.streaming.batches import read_batches, write_batch
+from social_stream.operators import cluster, dedup, quality, refits
+from social_stream.streaming.batches import BatchStore
 
 DELAY = 300
-STEP = 43200
-POINT_SCHEMA = "post_id long, person_id long, tick long, ix int, iy int, t long, received_at timestamp"
+POINT_SCHEMA = "post_id long, person_id long, tick long, ix int, iy int"
 AUTHOR_SCHEMA = "tick long, person_id long"
 
 
-def unusual_stream(posts: DataFrame, store: str, checkpoint: str, step: int = STEP,
-                   delay: int = DELAY, params: dict | None = None,
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Append ``tick, person_id`` rows to ``<store>/authors`` as periods close."""
-    fit = dict(k=10, min_coverage=30, min_points=2000, percentile=0.99, seed=0, step=step)
-    fit.update(params or {})
-    on_time = quality.on_time(posts, delay).select(
-        "post_id", "person_id", "creation_date", "content", "received_at")
+def close_periods(store: BatchStore, arrived: DataFrame, complete: int, rules: refits.Rules) -> None:
+    """Write clusters and authors of the periods that end by ``complete`` (microseconds)."""
+    spark = store.spark
+    new = dedup.distinct_posts(arrived.where("post_id is not null")).join(
+        store.earlier("posts", "post_id long"), "post_id", "left_anti")
+    store.write("posts", new.select("post_id"))
+    points = store.previous("waiting", POINT_SCHEMA).unionByName(
+        refits.grid_points(cluster.text_features(new), rules.step))
+    ended = F.col("tick") <= complete // (rules.step * 1_000_000) * rules.step
+    store.write("waiting", points.where(~ended))
+    points = store.write("closed", points.where(ended))
+
+    before = store.previous("histogram", refits.CELL_SCHEMA)
+    histogram = store.write("histograms", refits.running_histogram(
+        before.unionByName(refits.cell_counts(points))))
+    latest = histogram.agg(F.max("tick")).first()[0]
+    store.write("histogram", histogram.where(F.col("tick") == latest).coalesce(1))
+    seen = before.agg(F.max("tick")).first()[0]
+    model = store.previous("model", refits.CENTRE_SCHEMA)
+    stored = [[r.x, r.y] for r in model.orderBy("position").collect()]
+    fits = refits.fit_periods(histogram if seen is None else histogram.where(F.col("tick") > seen), stored, rules)
+    store.write("model", refits.centre_rows(spark, fits[-1:]) if fits else model)
+    store.write("clusters", refits.centre_rows(spark, fits))
+    store.write("authors", refits.outlier_authors(points, histogram, fits, rules))
+
+
+def unusual_stream(posts: DataFrame, store: str, checkpoint: str, rules: refits.Rules = refits.Rules(),
+                   delay: int = DELAY, trigger: dict | None = None) -> StreamingQuery:
+    """Write ``<store>/authors`` (``AUTHOR_SCHEMA``) and ``<store>/clusters`` (``refits.CENTRE_SCHEMA``).
+
+    ``posts`` must come in order of arrival. A period is complete once posts arrive ``delay`` seconds after
+    its end; the times at which they say they were written don't matter. Rows without an id only tell that
+    the stream has got so far."""
+    on_time = quality.on_time(posts, delay).select("post_id", "person_id", "creation_date", "content",
+                                                   "received_at")
+    spark = posts.sparkSession
+    made: set[str] = set()
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        feats = cluster.text_features(batch.select("post_id", "person_id", "creation_date",
-                                                   "content"))
-        t = epoch_second("creation_date")
-        points = feats.select(
-            "post_id", "person_id", first_tick(t, step).alias("tick"),
-            F.least("unique_words", F.lit(cluster.CAP)).cast("int").alias("ix"),
-            F.least("unique_bigrams", F.lit(cluster.CAP)).cast("int").alias("iy"),
-            t.alias("t"), F.lit(None).cast("timestamp").alias("received_at"))
-        seen_max = batch.agg(F.max(epoch_second("creation_date"))).first()[0]
-        write_batch(points, f"{store}/points", batch_id)
-        write_batch(spark.createDataFrame([(seen_max,)], "latest long"), f"{store}/progress",
-                    batch_id)
-        latest = read_batches(spark, f"{store}/progress", "latest long").agg(
-            F.max("latest")).first()[0]
-        if latest is None:
-            return
-        closed_until = ((latest - delay) // step) * step
-        done = read_batches(spark, f"{store}/done", "tick long").agg(F.max("tick")).first()[0]
-        if done is not None and closed_until <= done:
-            return
-        everything = read_batches(spark, f"{store}/points", POINT_SCHEMA)
-        kept = dedup.keep_first(everything.drop("received_at"), ["post_id"], ["t"]).where(
-            F.col("tick") <= F.lit(closed_until))
-        cells = kept.groupBy("tick", "ix", "iy").agg(F.count("*").alias("n"))
-        outliers = cluster.refit_outliers(cells, **fit).where(F.col("kind") == "outlier_cell")
-        fresh = outliers.where(F.col("tick") > F.lit(done if done is not None else -1))
-        authors = kept.join(fresh.select("tick", "ix", "iy"), ["tick", "ix", "iy"], "left_semi")
-        write_batch(authors.select("tick", "person_id").distinct(), f"{store}/authors", batch_id)
-        write_batch(spark.createDataFrame([(closed_until,)], "tick long"), f"{store}/done",
-                    batch_id)
+        tables = BatchStore(spark, store, batch_id, made)
+        arrived = tables.write("arrived", batch)
+        complete = tables.complete_until(arrived.select(
+            F.lit("post").alias("kind"), F.unix_micros("received_at").alias("received_at")), ["post"], delay)
+        if complete is not None:
+            close_periods(tables, arrived, complete, rules)
+        tables.forget("arrived", "closed", "histograms", "histogram", "model", "waiting", "progress")
 
     writer = on_time.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if trigger:

@@ -45,12 +45,6 @@ def test_no_centres_no_outliers(spark):
     assert cluster.knee_threshold(scored).count() == 0
 
 
-def test_knee_helper_matches_spark():
-    import numpy as np
-    values = np.array([0.5] * 8 + [8.0, 116.5])
-    assert cluster._knee(values, np.ones(10), 0.8, 2.0) == 116.5
-
-
 def test_text_features(spark):
     texts = ["hello", "", "Hello, world!", "a b c d", "spam spam spam spam",
              "don't re-use 42 it.Now", "Été été ÉTÉ",
