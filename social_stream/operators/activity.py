@@ -214,9 +214,9 @@ def active_ranges(activity: DataFrame, period: int, step: int, origin: int = 0)
     return ranges.where(F.col("hi") >= F.col("lo")).select("post_id", "lo", on_grid.alias("hi"))
 
 
-def merge_ranges(ranges: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
-    """Union of tick ranges per key as disjoint runs, expanded to one row per tick:
-    ``*keys, tick``. Overlapping and adjacent runs are merged before expanding."""
+def merge_runs(ranges: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
+    """Union of tick ranges per key as disjoint runs: ``*keys, lo, hi``. Overlapping and adjacent ranges
+    become one run."""
     k = list(keys)
     w = Window.partitionBy(*k).orderBy("lo", "hi")
     reach = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -224,6 +224,10 @@ def merge_ranges(ranges: DataFrame, keys: Sequence[str], step: int) -> DataFrame
     marked = ranges.withColumn("_start", starts)
     grouped = marked.withColumn("_run", F.sum("_start").over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = grouped.groupBy(*k, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    return runs.select(*k, F.explode(F.sequence("lo", "hi", F.lit(step).cast("long")))
-                       .alias("tick"))
+    return grouped.groupBy(*k, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_run")
+
+
+def run_ticks(runs: DataFrame, step: int) -> DataFrame:
+    """One row per tick of each run from ``lo`` to ``hi``, with ``tick`` in their place."""
+    ticks = F.sequence("lo", "hi", F.lit(step).cast("long"))
+    return runs.select(*[c for c in runs.columns if c not in ("lo", "hi")], F.explode(ticks).alias("tick"))
