@@ -154,15 +154,21 @@ def knee_from_counts(values: DataFrame, group: Sequence[str] = (), percentile: f
     Returns the group columns, ``threshold`` and ``n_points``, one row per group that has one.
     """
     g = list(group)
-    total = Window.partitionBy(*g)
-    ordered = Window.partitionBy(*g).orderBy("d2")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = values.select(
-        *g, "d2", "w",
-        F.sum("w").over(total).alias("n"),
-        F.sum("w").over(upto).alias("c"),
-        F.lag("d2").over(ordered).alias("prev"),
-        F.lead("d2").over(ordered).alias("next"))
+    # Values are dealt out by range. A part's place in the order follows from the sums of the parts before it,
+    # so no window has to hold a whole group.
+    parts = materialize(values.select(*g, "d2", "w").repartitionByRange(*g, "d2").withColumn(
+        "_part", F.spark_partition_id()), "distances")
+    sums = parts.groupBy(*g, "_part").agg(F.sum("w").alias("_sum"), F.min("d2").alias("_low"), F.max("d2").alias("_high"))
+    by_part = Window.partitionBy(*(g or [F.lit(0)])).orderBy("_part")  # one row per part
+    everything = by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = sums.select(*g, "_part", F.sum("_sum").over(everything).alias("n"),
+                         (F.sum("_sum").over(by_part) - F.col("_sum")).alias("_before"),
+                         F.lag("_high").over(by_part).alias("_below"), F.lead("_low").over(by_part).alias("_above"))
+    ordered = Window.partitionBy(*g, "_part").orderBy("d2")
+    ranked = parts.join(places, [*g, "_part"]).select(
+        *g, "d2", "w", "n", (F.sum("w").over(ordered) + F.col("_before")).alias("c"),
+        F.coalesce(F.lag("d2").over(ordered), "_below").alias("prev"),
+        F.coalesce(F.lead("d2").over(ordered), "_above").alias("next"))
     start = F.greatest(F.lit(1), F.floor(F.col("n") * F.lit(percentile)).cast("long"))
     left_gap = F.when(F.col("w") > 1, F.lit(0.0)).otherwise(F.col("d2") - F.col("prev"))
     knee = (F.col("c") - 1 >= start) & F.col("next").isNotNull() & \

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from social_stream.operators import activity as act
-from social_stream.plans.common import load_activity
+from social_stream.operators import quality
+from social_stream.plans.common import activity_of, events_from, load_activity
 from social_stream.plans.sql_common import ACTIVITY_CTES, ticks_cte
 from social_stream.session import materialize, release
+from social_stream.sources.tables import read_tables
 
 PERIOD = 43200          # activity period of the statistics, seconds
 COUNT_STEP = 1800       # comment and reply counts every half hour
@@ -78,6 +80,41 @@ def write_post_stats(spark: SparkSession, root: str, out: str) -> None:
     release(activity)
 
 
+def corrections(live: DataFrame, full: DataFrame, period: int = PERIOD, step: int = COUNT_STEP) -> DataFrame:
+    """Where the comment and reply counts over the activity ``full`` differ from those over ``live``.
+
+    ``tick, post_id, live_comments, live_replies, full_comments, full_replies``; both values of a side are null
+    where it doesn't report the post. Counts are worked out anew only for posts whose activity differs."""
+    sides = live.withColumn("side", F.lit(-1)).unionByName(full.withColumn("side", F.lit(1)))
+    changed = (sides.where("post_id is not null").groupBy("post_id", "t", "kind").agg(F.sum("side").alias("change"))
+               .where("change <> 0").select("post_id").distinct())
+    changed = materialize(changed, "changed-posts")
+
+    def counts(activity: DataFrame, side: str) -> DataFrame:
+        rows = act.comment_counts(activity.join(changed, "post_id", "left_semi"), period, step)
+        return rows.select("tick", "post_id", F.col("comments").alias(f"{side}_comments"),
+                           F.col("replies").alias(f"{side}_replies"))
+
+    both = counts(live, "live").join(counts(full, "full"), ["tick", "post_id"], "full")
+    same = F.col("live_comments").eqNullSafe(F.col("full_comments")) & F.col("live_replies").eqNullSafe(
+        F.col("full_replies"))
+    return both.where(~same)
+
+
+def late_event_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What late events change in the half-hourly comment and reply counts that were reported without them.
+
+    Comments are linked anew, so replies below a late comment count too."""
+    tables = read_tables(spark, root, "post_events", "comment_events", "like_events")
+    full = materialize(activity_of(events_from(*tables)), "activity")
+    live = materialize(activity_of(events_from(*[quality.on_time(t) for t in tables])), "activity")
+    return _ts(corrections(live, full), "tick")
+
+
+def write_late_event_corrections(spark: SparkSession, root: str, out: str) -> None:
+    late_event_corrections(spark, root).write.mode("overwrite").parquet(out)
+
+
 def active_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts with activity in the last 12 hours at each half-hour tick."""
     rows = act.active_posts(load_activity(spark, root), PERIOD, COUNT_STEP)
@@ -219,3 +256,19 @@ GROUP BY tick, a.post_id
 HAVING max(t) > tick - {PERIOD}
 """
 
+
+def _on_time_sql(sql: str) -> str:
+    for table in ("post_events", "comment_events", "like_events"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE received_at <= creation_date + "
+                                           "INTERVAL 300 SECOND)")
+    return sql
+
+
+# Reference SQL: both results in full, compared row by row.
+LATE_EVENT_CORRECTIONS_SQL = f"""
+SELECT tick, post_id, l.comments AS live_comments, l.replies AS live_replies,
+       f.comments AS full_comments, f.replies AS full_replies
+FROM ({_on_time_sql(POST_COMMENT_COUNTS_SQL)}) l
+FULL JOIN ({POST_COMMENT_COUNTS_SQL}) f USING (tick, post_id)
+WHERE l.comments IS DISTINCT FROM f.comments OR l.replies IS DISTINCT FROM f.replies
+"""

@@ -64,6 +64,34 @@ def person_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
         "person_id", "posts", "comments", "likes", "engaged_posts")
 
 
+def interactions(posts: DataFrame, comments: DataFrame, likes: DataFrame) -> DataFrame:
+    """``person_id, other_id, likes, comments, replies``: what each person gave to whose posts and comments.
+
+    Only the comment or post that is answered counts, not the thread above it."""
+    post_authors = posts.select("post_id", F.col("person_id").alias("other_id"))
+    comment_authors = comments.select(F.col("comment_id").alias("reply_to_comment_id"),
+                                      F.col("person_id").alias("other_id"))
+    pair = ["person_id", "other_id"]
+    # Each step is counted before the next, so a post that everyone likes sends one row per person.
+    liked = likes.select("person_id", "post_id").distinct().join(post_authors, "post_id")
+    on_posts = comments.where("reply_to_comment_id is null").groupBy(
+        "person_id", F.col("reply_to_post_id").alias("post_id")).agg(F.count("*").alias("n")).join(
+        post_authors, "post_id")
+    on_comments = comments.groupBy("person_id", "reply_to_comment_id").agg(F.count("*").alias("n")).join(
+        comment_authors, "reply_to_comment_id")
+    zero = F.lit(0).cast("long")
+    return (liked.select(*pair, F.lit(1).cast("long").alias("likes"), zero.alias("comments"), zero.alias("replies"))
+            .unionByName(on_posts.select(*pair, zero.alias("likes"), F.col("n").alias("comments"), zero.alias("replies")))
+            .unionByName(on_comments.select(*pair, zero.alias("likes"), zero.alias("comments"), F.col("n").alias("replies")))
+            .groupBy(*pair).agg(*[F.sum(c).alias(c) for c in ("likes", "comments", "replies")]))
+
+
+def person_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Who engages with whom: distinct posts liked, comments on posts and replies to comments."""
+    ev = _events(spark, root)
+    return interactions(ev.posts, ev.comments, ev.likes)
+
+
 def like_counts_per_post(spark: SparkSession, root: str) -> DataFrame:
     """Per liked post: like rows, distinct likers, first and last like."""
     likes = read_table(spark, root, "like_events").select(
@@ -258,3 +286,19 @@ SELECT kind, event_id, to_timestamp((t // 300) * 300 + 300) AS tick,
        row_number() OVER (PARTITION BY kind, t // 300 ORDER BY t, event_id) AS seq
 FROM tagged
 """
+
+PERSON_INTERACTIONS_SQL = ACTIVITY_CTES + """
+, given AS (
+  SELECT DISTINCT l.person_id, p.person_id AS other_id, 'like' AS kind, p.post_id AS id
+  FROM like_events l JOIN posts p USING (post_id)
+  UNION ALL
+  SELECT c.person_id, p.person_id, 'comment', c.comment_id
+  FROM comments c JOIN posts p ON p.post_id = c.reply_to_post_id WHERE c.reply_to_comment_id IS NULL
+  UNION ALL
+  SELECT c.person_id, o.person_id, 'reply', c.comment_id
+  FROM comments c JOIN comments o ON o.comment_id = c.reply_to_comment_id
+)
+SELECT person_id, other_id, count(*) FILTER (kind = 'like') AS likes,
+       count(*) FILTER (kind = 'comment') AS comments, count(*) FILTER (kind = 'reply') AS replies
+FROM given GROUP BY person_id, other_id
+"""

@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 
@@ -39,6 +40,25 @@ def test_knee_none_when_equal(spark):
     assert cluster.knee_threshold(scored, 0.5).count() == 0
 
 
+@pytest.mark.parametrize("grouped", [False, True])
+def test_knee_over_many_parts(spark, grouped):
+    rng = random.Random(3)
+    values = [(g, round(rng.random() ** 4 * 90, 1)) for g in range(3) for _ in range(300)]
+    scored = spark.createDataFrame(values, "g int, d2 double")
+
+    def knee(d):
+        d = sorted(d)
+        for i in range(max(1, math.floor(0.9 * len(d))), len(d) - 1):
+            if d[i + 1] - d[i] > 2 * (d[i] - d[i - 1]):
+                return d[i + 1], len(d)
+    got = cluster.knee_threshold(scored, 0.9, group=["g"] if grouped else []).collect()
+    if grouped:
+        assert {r.g: (r.threshold, r.n_points) for r in got} == {
+            k: knee([d for g, d in values if g == k]) for k in range(3)}
+    else:
+        assert [tuple(r) for r in got] == [knee([d for _, d in values])]
+
+
 def test_no_centres_no_outliers(spark):
     scored = cluster.assign_clusters(points(spark, BASE), [])
     assert scored.first().d2 == math.inf
