@@ -100,8 +100,8 @@ def test_stream_equals_batch_after_stops(spark, posts, tmp_path, monkeypatch):
     write = BatchStore.write
     stops = {("posts", 1), ("histogram", 2), ("authors", 3)}
 
-    def stopping(self, table, df):
-        result = write(self, table, df)
+    def stopping(self, table, df, *key):
+        result = write(self, table, df, *key)
         if (table, self.batch_id) in stops:
             stops.remove((table, self.batch_id))
             raise RuntimeError("stopped for the test")
