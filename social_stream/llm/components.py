@@ -11,8 +11,8 @@ from social_stream.session import materialize, release
 def _star(edges: DataFrame, hub: str, leaf: str) -> DataFrame:
     """Link every node's neighbours, and the node itself, to the smallest of them.
 
-    The smallest neighbour is found with partial aggregation and joined back to the edges, so a node
-    with very many neighbours is never gathered in one task."""
+    The smallest neighbour is found with partial aggregation and joined back to the edges. Adaptive
+    execution splits the partition of a node with very many neighbours there."""
     nearest = edges.groupBy(hub).agg(F.min(leaf).alias("least"))
     nearest = nearest.withColumn("least", F.least("least", hub))
     moved = edges.join(nearest, hub).select(F.col(leaf).alias("a"), F.col("least").alias("b"))

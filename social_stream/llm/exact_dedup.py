@@ -7,8 +7,8 @@ their bytes alone, so equality needs no digest.
 Texts of different length cannot be equal, so the length is the first digit. The later digits are
 runs of bytes that grow geometrically: nearly all texts are alone after the first run, and copies
 of any length are confirmed in a few rounds. Every split is a count per (group, digit), combined
-before the shuffle, that is joined back to the rows, so a text with very many copies never gathers
-in one task.
+before the shuffle, that is joined back to the rows. The rows of a text with very many copies meet in
+one partition of that join, which adaptive execution splits where it is much larger than others.
 """
 
 from __future__ import annotations
