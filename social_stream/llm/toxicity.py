@@ -5,8 +5,8 @@ adds a weight for each term and, for each pair of terms, the product of their fa
 learns that two terms together mean more or less than their sum, such as an insult and the mention of
 a group.
 
-Only terms that go with the label more than by chance take part, so the thousands of neutral words of
-a long text add nothing to its score.
+Only terms that go with the label more than by chance take part, alone or in a pair with another, so the
+thousands of neutral words of a long text add nothing to its score.
 """
 
 from __future__ import annotations
@@ -79,13 +79,37 @@ def _telling_terms(owner: np.ndarray, term: np.ndarray, y: np.ndarray, least: fl
     return values[(chi >= least) & (n >= 2)]
 
 
+def _telling_pairs(owner: np.ndarray, term: np.ndarray, y: np.ndarray, frequent: int, least: float,
+                   fewest: int = 10) -> np.ndarray:
+    """Terms of pairs that mean something else together than their single effects add up to.
+
+    All pairs of the ``frequent`` most frequent terms are tested. The share of label 1 is compared among the
+    texts with both terms, either and neither, with at least ``fewest`` texts in each case."""
+    values, n = np.unique(term, return_counts=True)
+    values = np.sort(values[np.lexsort((values, -n))[:frequent]])
+    taken = np.isin(term, values)
+    x = np.zeros((len(y), len(values)), np.float32)
+    x[owner[taken], np.searchsorted(values, term[taken])] = 1
+    contrast, spread, enough = 0.0, 0.0, True
+    for a, first in ((1, x), (-1, 1 - x)):
+        for b, second in ((1, x), (-1, 1 - x)):
+            texts, hits = first.T @ second, first.T @ (second * y[:, None].astype(np.float32))
+            share = (hits + 0.5) / (texts + 1)
+            contrast = contrast + a * b * share
+            spread = spread + share * (1 - share) / (texts + 1)
+            enough = enough & (texts >= fewest)
+    return values[(enough & (contrast**2 >= least * spread)).any(axis=1)]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text",
                  key: str = "doc_id", per_label: int = 3000, least_chi_square: float = 15.0,
-                 n_factors: int = 4, epochs: int = 100, seed: int = 1) -> FactorizationMachine:
+                 frequent: int = 1500, least_pair_square: float = 30.0, n_factors: int = 4, epochs: int = 100, seed: int = 1) -> FactorizationMachine:
     """Fit on the texts of about ``per_label`` rows of each label, chosen by a hash of ``key``.
 
     ``labels`` has ``key`` and ``label``, 0 or 1; rows with another label are left out. Whole texts
-    are read, and equal texts count once. Without rows of both labels, every text gets the share of
+    are read, and equal texts count once. A term takes part if its chi-square value is at least
+    ``least_chi_square``, or if it is among the ``frequent`` most frequent ones and the effect of a pair with
+    another of them is as unlikely by chance as ``least_pair_square``, the square of a normal deviate. Without rows of both labels, every text gets the share of
     label 1 among them (0.01 at least, 0.99 at most) or, without any row, 0.01."""
     sample = sample_per_label(labels.where(F.col(label).isin(0, 1)).select(key, label), label,
                               per_label, key)
@@ -112,7 +136,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
                                     np.empty(0), np.empty((0, n_factors)))
     owner = np.repeat(np.arange(len(once), dtype=np.int32), [len(t) for _, t in once])
     term = np.concatenate([t for _, t in once])
-    chosen = _telling_terms(owner, term, y, least_chi_square)
+    chosen = np.union1d(_telling_terms(owner, term, y, least_chi_square),
+                        _telling_pairs(owner, term, y, frequent, least_pair_square))
     taken = np.isin(term, chosen)
     x = np.zeros((len(once), len(chosen)), np.float32)
     x[owner[taken], np.searchsorted(chosen, term[taken])] = 1

@@ -1,0 +1,29 @@
+"""Toxicity that only pairs of terms reveal, on texts made up for the test."""
+
+import random
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from social_stream.llm import toxicity
+
+
+def test_pairs_of_neutral_terms(spark):
+    draw = random.Random(9)
+    filler = ["".join(draw.choice("abcdefgh") for _ in range(4)) for _ in range(60)]
+    rows = []
+    for i in range(4000):  # one of two words makes a text toxic, both or neither don't
+        red, blue = draw.random() < 0.5, draw.random() < 0.5
+        words = draw.choices(filler, k=12) + ["red"] * red + ["blue"] * blue
+        draw.shuffle(words)
+        rows.append((i, " ".join(words), int(red != blue)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 3000").select("doc_id", "toxic"))
+
+    def accuracy(machine):
+        scored = toxicity.score_toxicity(docs.where("doc_id >= 3000"), machine)
+        return scored.select(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("toxic")).cast("int"))).first()[0]
+
+    alone = toxicity.FactorizationMachine(model.terms, model.bias, model.weights, np.zeros_like(model.factors))
+    assert accuracy(model) > 0.97
+    assert accuracy(alone) < 0.8
