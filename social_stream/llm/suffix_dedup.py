@@ -6,6 +6,10 @@ hash, as its anchor. Equal windows have equal anchors, so only windows whose anc
 documents can repeat. Their surroundings meet by anchor, and a suffix array over them finds the equal
 windows.
 
+Texts are dealt into blocks by id. To ship little, blocks first ask which of their anchors occur
+elsewhere, then which of the pieces around these a smaller id has whole. Only one copy of each piece is
+sent on to the suffix arrays. Whole pieces are told apart by 96 bits of hashes.
+
 The suffix array is built by grouping. The Lyndon prefix of a suffix ends where the next smaller
 suffix begins. Suffixes with the same Lyndon prefix form a group, the groups' order is that of their
 prefixes, and the order within a group follows from the order of the suffixes behind the prefixes. One
@@ -14,19 +18,23 @@ pass over the growing array, along previous-smaller pointers, therefore sorts al
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from social_stream.llm.jaccard_join import whole_groups
-from social_stream.llm.text_bytes import SpanHasher, blocks, bytes_of, mix
+from social_stream.llm.text_bytes import SpanHasher, bytes_of, mix
 
 ANCHOR = 20
 #: Above this many documents, an anchor's windows meet one by one and not all in one group.
-COMMON = 256
+COMMON = 1024
+#: Texts are dealt into blocks of about this many bytes at most.
+BLOCK_BYTES = 4 << 20
+HALF = np.uint64(32)
 
 
 def suffix_order(texts: list[bytes]) -> tuple[list[int], list[int]]:
@@ -36,35 +44,34 @@ def suffix_order(texts: list[bytes]) -> tuple[list[int], list[int]]:
     # One place more for each text stands for its end, the smallest suffix.
     joined = b"\0".join([*texts, b""])
     next_smaller, previous_smaller = [0] * len(joined), [-1] * len(joined)
-    owner, begin, ends = [0] * len(joined), [0] * len(texts), []
-    groups: dict[bytes, list[int]] = {}
-    start = 0
+    prefixes = [b""] * len(joined)
+    owner, begin, ends = [], [], []
     for number, text in enumerate(texts):
-        begin[number], end = start, start + len(text)
+        start = len(owner)
+        end = start + len(text)
+        begin.append(start)
         ends.append(end)
-        owner[start:end + 1] = [number] * (len(text) + 1)
+        owner += [number] * (len(text) + 1)
         for i in range(end - 1, start - 1, -1):
             after = i + 1
-            while after < end and joined[i:after] < joined[after:next_smaller[after]]:
+            prefix = joined[i:after]
+            while after < end and prefix < prefixes[after]:
                 previous_smaller[after] = i
+                prefix += prefixes[after]
                 after = next_smaller[after]
-            next_smaller[i] = after
-            groups.setdefault(joined[i:after], []).append(i)
-        start = end + 1
-    group, slot, filled = [0] * len(joined), [], len(ends)
-    for number, prefix in enumerate(sorted(groups)):
-        for i in groups[prefix]:
-            group[i] = number
-        slot.append(filled)
-        filled += len(groups[prefix])
-    order = ends + [0] * (filled - len(ends))
-    for k in range(filled):
-        suffix = order[k]
+            next_smaller[i], prefixes[i] = after, prefix
+    # Where the next suffix of each group goes.
+    slot, filled = Counter(prefixes), 0
+    for prefix in sorted(slot):
+        slot[prefix], filled = filled, filled + slot[prefix]
+    order = ends + [0] * (len(joined) - len(ends))
+    for suffix in order:
         i = suffix - 1
         # All suffixes whose next smaller one this is are now the next of their groups.
         while i >= 0 and next_smaller[i] == suffix:
-            order[slot[group[i]]] = i
-            slot[group[i]] += 1
+            prefix = prefixes[i]
+            order[slot[prefix]] = i
+            slot[prefix] += 1
             i = previous_smaller[i]
     order = order[len(ends):]
     return [owner[i] for i in order], [i - begin[owner[i]] for i in order]
@@ -107,91 +114,172 @@ def merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[np.append(0, new)], end[np.append(new - 1, len(end) - 1)]
 
 
-def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``id, anchors``: hashes of those anchors of a text that occur in other texts too.
-
-    The lowest bit tells whether the anchor is common."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", 4 << 20):
-            text, _, _, found = anchors(*bytes_of(block.column("text")), length)
-            order = np.lexsort((text, found))
-            text, found = text[order], found[order]
-            once = np.append(True, (found[1:] != found[:-1]) | (text[1:] != text[:-1]))[:len(found)]
-            text, found = text[once], found[once]
-            first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
-            ids = block.column("id").to_numpy()[text].astype(np.int64)
-            offsets = (np.append(first, len(found)) * 8).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[first].view(np.int64)), pa.Array.from_buffers(
-                    pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])],
-                names=["anchor", "ids"])
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
-            anchor = table.column("anchor").to_numpy()
-            packed = table.column("ids").combine_chunks()
-            data, offsets = bytes_of(packed)
-            ids, counts = data.view(np.int64), np.diff(offsets) // 8
-            start = np.append(True, anchor[1:] != anchor[:-1])
-            total = np.add.reduceat(counts, np.flatnonzero(start))[np.cumsum(start) - 1]
-            total = np.repeat(total, counts)
-            marked = (np.repeat(anchor, counts) & ~1) | (total > COMMON)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[total > 1]), pa.array(marked[total > 1])],
-                                             names=["id", "anchor"])
-
-    met = docs.mapInArrow(find, "anchor long, ids binary").repartition("anchor")
-    return (met.sortWithinPartitions("anchor").mapInArrow(shared, "id long, anchor long")
-            .groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
-
-
-def _surroundings(rows: DataFrame, length: int) -> DataFrame:
+class Block:
+    """The texts of a block with their anchors, in an order that depends on the texts alone."""
+
+    def __init__(self, table: pa.Table, length: int, buckets: int):
+        table = table.filter(table.column("id").is_valid()).combine_chunks()
+        text = table.column("text").cast(pa.large_string()).combine_chunks()
+        self.length, self.buckets = length, buckets
+        self.ids = table.column("id").to_numpy()
+        self.data, self.offsets = bytes_of(text)
+        self.text, self.first, self.last, self.anchor = anchors(self.data, self.offsets, length)
+        spread = mix(self.anchor)
+        # A bucket and 32 more bits stand for an anchor. A mix-up only causes a comparison too many.
+        self.tags, self.tag = np.unique(
+            (self.bucket(spread) << HALF) | (spread & np.uint64(0xFFFFFFFF)), return_inverse=True)
+
+    def bucket(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> HALF) * np.uint64(self.buckets)) >> HALF
+
+    def documents(self) -> np.ndarray:
+        """How many texts hold each tag, up to 255."""
+        pairs = np.unique(self.tag * len(self.offsets) + self.text)
+        counts = np.bincount(pairs // len(self.offsets), minlength=len(self.tags))
+        return np.minimum(counts, 255).astype(np.uint8)
+
+    def find_pieces(self, replies: pa.Table) -> None:
+        """Set the pieces of text around shared anchors, ordered by content and id.
+
+        All windows of an anchor make one piece; those of a common anchor are pieces of their own."""
+        state = read_replies(replies, self.bucket_edges(self.tags >> HALF))[self.tag]
+        common, plain = state == 2, state == 1
+        counts = (self.last - self.first + 1)[common]
+        single = np.repeat(self.first[common] - (np.cumsum(counts) - counts), counts) + np.arange(
+            counts.sum())
+        start = np.concatenate((self.first[plain], single))
+        end = np.concatenate((self.last[plain], single)) + self.length
+        text = np.concatenate((self.text[plain], np.repeat(self.text[common], counts)))
+        content = SpanHasher(self.data)(start, end)
+        anchor = np.concatenate((self.anchor[plain], np.repeat(self.anchor[common], counts)))
+        key = np.concatenate((self.anchor[plain], content[plain.sum():]))
+        order = np.lexsort((self.ids[text], anchor, content))
+        self.start, self.end, self.owner, self.content, self.around, self.key = (
+            x[order] for x in (start, end, text, content, anchor, key))
+        new = np.append(True, (self.content[1:] != self.content[:-1])
+                        | (self.around[1:] != self.around[:-1]))[:len(order)]
+        #: The first piece of each content, which has the smallest id, and each piece's content.
+        self.distinct, self.number = np.flatnonzero(new), np.cumsum(new) - 1
+
+    def bucket_edges(self, buckets: np.ndarray) -> np.ndarray:
+        return np.searchsorted(buckets, np.arange(self.buckets + 1).astype(np.uint64))
+
+
+def read_replies(replies: pa.Table, edges: np.ndarray) -> np.ndarray:
+    """The state of every value of a block, 0 where no reply came."""
+    state = np.zeros(edges[-1], np.uint8)
+    for bucket, reply in zip(replies.column("bucket").to_pylist(), replies.column("reply").to_pylist()):
+        state[edges[bucket]:edges[bucket + 1]] = np.frombuffer(reply, np.uint8)
+    return state
+
+
+def packed(block: int, edges: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
+    """One row for each bucket that has values, with the bytes of each column's values."""
+    used = np.flatnonzero(np.diff(edges))
+    values = [[c[edges[b]:edges[b + 1]].tobytes() for b in used] for c in columns]
+    return pa.table([pa.array(np.full(len(used), block)), pa.array(used.astype(np.int64)),
+                     *[pa.array(v, pa.binary()) for v in values]],
+                    names=["block", "bucket", *"abc"[:len(columns)]])
+
+
+def _replies(sent: DataFrame, kinds: list[type], answer: Callable[..., np.ndarray]) -> DataFrame:
+    """``block, bucket, reply``: the state of each value sent, where any isn't 0.
+
+    ``answer`` sees all values of a bucket. Blocks send each value once, so frequent ones stay few."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bucket"):
+            bucket = table.column("bucket").to_numpy()
+            edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
+            for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                rows = table.slice(lo, hi - lo)
+                columns = [rows.column(c).to_pylist() for c in "abc"[:len(kinds)]]
+                sizes = np.array([len(x) for x in columns[0]]) // np.dtype(kinds[0]).itemsize
+                state = answer(*[np.frombuffer(b"".join(c), k) for c, k in zip(columns, kinds)])
+                ends = np.cumsum(sizes)
+                told = np.flatnonzero(np.add.reduceat(state, ends - sizes, dtype=np.int64))
+                raw = state.astype(np.uint8).tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("block").combine_chunks().take(pa.array(told)),
+                     pa.array(np.full(len(told), bucket[lo])),
+                     pa.array([raw[ends[i] - sizes[i]:ends[i]] for i in told], pa.binary())],
+                    names=["block", "bucket", "reply"])
+
+    return (sent.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(run, "block long, bucket long, reply binary"))
+
+
+def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Replies that tell which anchors several documents hold (1), or very many (2)."""
+    def send(table: pa.Table) -> pa.Table:
+        block = Block(table, length, buckets)
+        return packed(table.column("block")[0].as_py(), block.bucket_edges(block.tags >> HALF),
+                      [block.tags.astype(np.uint32), block.documents()])
+
+    def answer(tags: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        _, number = np.unique(tags, return_inverse=True)
+        total = np.bincount(number, documents)[number]
+        return (total > 1).astype(np.uint8) + (total > COMMON)
+
+    sent = texts.groupBy("block").applyInArrow(send, "block long, bucket long, a binary, b binary")
+    return _replies(sent, [np.uint32, np.uint8], answer)
+
+
+def _repeated_pieces(texts: DataFrame, shared: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Replies that tell which pieces around shared anchors a smaller id of another block has whole."""
+    def send(table: pa.Table, replies: pa.Table) -> pa.Table:
+        block = Block(table, length, buckets)
+        block.find_pieces(replies)
+        first = block.distinct
+        return packed(
+            table.column("block")[0].as_py(), block.bucket_edges(block.bucket(block.content[first])),
+            [block.content[first], block.around[first].astype(np.uint32), block.ids[block.owner[first]]])
+
+    def answer(content: np.ndarray, around: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        order = np.lexsort((ids, around, content))
+        content, around = content[order], around[order]
+        new = np.append(True, (content[1:] != content[:-1]) | (around[1:] != around[:-1]))
+        state = np.empty(len(ids), np.uint8)
+        state[order] = ~new
+        return state
+
+    sent = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+        send, "block long, bucket long, a binary, b binary, c binary")
+    return _replies(sent, [np.uint64, np.uint32, np.int64], answer)
+
+
+def _surroundings(texts: DataFrame, shared: DataFrame, repeated: DataFrame, length: int,
+                  buckets: int) -> DataFrame:
     """``key, id, start, end, piece``: the windows of shared anchors, which meet by ``key``.
 
-    Of equal pieces in a block of texts, only those of the smallest id are sent. The others are known
-    to repeat and come without a piece."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", 4 << 20):
-            data, offsets = bytes_of(block.column("text"))
-            ids = block.column("id").to_numpy().astype(np.int64)
-            text, first, last, found = anchors(data, offsets, length)
-            wanted = block.column("anchors")
-            owner = np.repeat(np.arange(len(block)), np.diff(wanted.offsets.to_numpy()))
-            values = wanted.flatten().to_numpy().view(np.uint64)
-            one = np.uint64(1)
-            tagged = mix((values | one) + mix(owner.astype(np.uint64)))
-            own = mix((found | one) + mix(text.astype(np.uint64)))
-            common = np.isin(own, tagged[(values & one) == one])
-            plain = np.isin(own, tagged[(values & one) == 0])
-            counts = (last - first + 1)[common]
-            single = np.repeat(first[common] - (np.cumsum(counts) - counts), counts) + np.arange(
-                counts.sum())
-            start = np.concatenate((first[plain], single))
-            end = np.concatenate((last[plain], single)) + length
-            text = np.concatenate((text[plain], np.repeat(text[common], counts)))
-            content = SpanHasher(data)(start, end)
-            key = np.concatenate((found[plain], content[plain.sum():]))
-            order = np.lexsort((ids[text], content, key))
-            start, end, text, content, key = (x[order] for x in (start, end, text, content, key))
-            new = np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1]))[:len(key)]
-            smallest = ids[text][np.flatnonzero(new)][np.cumsum(new) - 1] if len(key) else ids[:0]
-            repeated = ids[text] > smallest
-            # A gap of one between texts keeps the spans of neighbours apart.
-            gone, until = merged((start + text)[repeated], (end + text)[repeated])
-            of = np.searchsorted(offsets + np.arange(len(offsets)), gone, "right") - 1
-            gone, until = gone - of, until - of
-            sent = np.flatnonzero(~repeated)
-            raw = data.tobytes()
-            pieces = [raw[a:b] for a, b in zip(start[sent].tolist(), end[sent].tolist())]
-            whose = np.concatenate((text[sent], of))
-            starts = np.concatenate((start[sent], gone)) - offsets[whose]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((key[sent], mix(gone.astype(np.uint64)))).view(np.int64)),
-                pa.array(ids[whose]), pa.array(starts),
-                pa.array(starts + np.concatenate((end[sent] - start[sent], until - gone))),
-                pa.array(pieces + [None] * len(gone), pa.binary())],
-                names=["key", "id", "start", "end", "piece"])
-
-    return rows.mapInArrow(cut, "key long, id long, start long, end long, piece binary")
+    Of equal pieces, only those of the smallest id are sent. The others are known to repeat and come
+    without a piece."""
+    def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
+        block = Block(table, length, buckets)
+        about = replies.column("about").to_numpy()
+        block.find_pieces(replies.filter(pa.array(about == 0)))
+        first = block.distinct
+        known = read_replies(replies.filter(pa.array(about == 1)),
+                             block.bucket_edges(block.bucket(block.content[first])))
+        ids = block.ids[block.owner]
+        gone = (known == 1)[block.number] | (ids > ids[first][block.number])
+        # A gap of one between texts keeps the spans of neighbours apart.
+        start, end = merged(*((x + block.owner)[gone] for x in (block.start, block.end)))
+        of = np.searchsorted(block.offsets + np.arange(len(block.offsets)), start, "right") - 1
+        start, end = start - of, end - of
+        sent = np.flatnonzero(~gone)
+        raw = block.data.tobytes()
+        pieces = [raw[a:b] for a, b in zip(block.start[sent].tolist(), block.end[sent].tolist())]
+        whose = np.concatenate((block.owner[sent], of))
+        key = np.concatenate((block.key[sent], mix(start.astype(np.uint64))))
+        start = np.concatenate((block.start[sent], start)) - block.offsets[whose]
+        end = np.concatenate((block.end[sent], end)) - block.offsets[whose]
+        return pa.table([pa.array(key.view(np.int64)), pa.array(block.ids[whose]), pa.array(start),
+                         pa.array(end), pa.array(pieces + [None] * len(of), pa.binary())],
+                        names=["key", "id", "start", "end", "piece"])
+
+    replies = shared.withColumn("about", F.lit(0)).union(repeated.withColumn("about", F.lit(1)))
+    return texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+        cut, "key long, id long, start long, end long, piece binary")
 
 
 def repeated_windows(pieces: list[bytes], ids: list[int], length: int) -> Iterator[tuple[int, int]]:
@@ -211,6 +299,19 @@ def repeated_windows(pieces: list[bytes], ids: list[int], length: int) -> Iterat
         run.append((number, start))
 
 
+def spans_of(windows: Iterable[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int]]:
+    """Number, start and end of the spans that windows of the same number cover together."""
+    number, start, end = -1, 0, 0
+    for k, s in sorted(windows):
+        if k != number or s > end:
+            if number >= 0:
+                yield number, start, end
+            number, start = k, s
+        end = s + length
+    if number >= 0:
+        yield number, start, end
+
+
 def _repeated_spans(met: DataFrame, length: int) -> DataFrame:
     """``id, start, end`` of all bytes that repeat; spans may overlap."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,8 +336,8 @@ def _repeated_spans(met: DataFrame, length: int) -> DataFrame:
                 if len(first) > 1:
                     own = list(first.values())
                     least = [int(ids[rows[0]]) for rows in own]
-                    for k, s in repeated_windows(list(first), least, length):
-                        found += [(ids[r], start[r] + s, start[r] + s + length) for r in own[k]]
+                    for k, s, e in spans_of(repeated_windows(list(first), least, length), length):
+                        found += [(ids[r], start[r] + s, start[r] + e) for r in own[k]]
             if found:
                 out.append(np.array(found, np.int64).T)
             owner, start, end = np.concatenate(out, axis=1)
@@ -259,33 +360,41 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     if length < ANCHOR:
         raise ValueError(f"passages must have at least {ANCHOR} bytes")
-    # Both joins use this one shuffle of the texts.
-    texts = docs.select(F.col(id_column).cast("long").alias("id"),
-                        F.coalesce(F.col(text_column), F.lit("")).alias("text")).repartition("id")
-    known = docs.select(F.col(id_column).cast("long").alias("id"),
-                        F.coalesce(F.col(text_column), F.lit("")).alias("text")).where("id is not null")
-    shared = _shared_anchors(known, length)
-    spans = _repeated_spans(_surroundings(texts.join(shared.hint("merge"), "id"), length), length)
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text", 4 << 20):
-            rows = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
-                text = text.as_py().encode()
-                start, end = np.empty(0, int), np.empty(0, int)
-                if spans.is_valid:
-                    start, end = merged(*(spans.values.field(c).to_numpy() for c in ("start", "end")))
-                end = np.minimum(end, len(text))
-                edges = [0, *np.stack((start, end), 1).ravel().tolist(), len(text)]
-                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((kept, len(text), len(text) - len(kept), len(start)))
-            kept, *numbers = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(kept, pa.binary()),
-                 *[pa.array(x, pa.int64()) for x in numbers]],
-                names=["id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    return texts.join(spans.hint("merge"), "id", "left").mapInArrow(
+    number, text = F.col(id_column).cast("long"), F.coalesce(F.col(text_column), F.lit(""))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    blocks = max(8 * partitions, size // BLOCK_BYTES)
+    buckets = max(partitions, size // (16 * BLOCK_BYTES))
+
+    def block_of(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+
+    # All steps use this one shuffle of the texts.
+    texts = docs.select(block_of(F.coalesce(number, F.xxhash64(text))), number.alias("id"),
+                        text.alias("text")).repartition("block")
+    shared = _shared_anchors(texts, length, buckets)
+    repeated = _repeated_pieces(texts, shared, length, buckets)
+    spans = _repeated_spans(_surroundings(texts, shared, repeated, length, buckets), length)
+
+    def remove(table: pa.Table, spans: pa.Table) -> pa.Table:
+        spans = spans.sort_by("id")
+        owner, start, end = (spans.column(c).to_numpy() for c in ("id", "start", "end"))
+        ids = table.column("id")
+        known = ids.fill_null(0).to_numpy()
+        lows, highs = np.searchsorted(owner, known), np.searchsorted(owner, known, "right")
+        highs = np.where(ids.is_valid().to_numpy(), highs, lows)
+        rows = []
+        for text, lo, hi in zip(table.column("text"), lows.tolist(), highs.tolist()):
+            text = text.as_py().encode()
+            first, last = merged(start[lo:hi], np.minimum(end[lo:hi], len(text)))
+            edges = [0, *np.stack((first, last), 1).ravel().tolist(), len(text)]
+            kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            rows.append((kept, len(text), len(text) - len(kept), len(first)))
+        kept, *numbers = zip(*rows) if rows else ((),) * 4
+        return pa.table([ids, pa.array(kept, pa.binary()), *[pa.array(x, pa.int64()) for x in numbers]],
+                        names=["id", "kept", "n_bytes", "n_removed", "n_spans"])
+
+    spans = spans.select(block_of(F.col("id")), "id", "start", "end")
+    return texts.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
         remove, "id long, kept binary, n_bytes long, n_removed long, n_spans long"
     ).withColumnRenamed("id", id_column)
