@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from social_stream.llm.jaccard_join import whole_groups
-from social_stream.llm.text_bytes import SpanHasher, bytes_of, mix
+from social_stream.llm.text_bytes import MIX, SpanHasher, bytes_of, mix
 
+#: Bytes of an anchor, as its hash reads them.
 ANCHOR = 20
 #: Above this many documents, an anchor's windows meet one by one and not all in one group.
 COMMON = 1024
@@ -70,8 +71,8 @@ def suffix_order(texts: list[bytes]) -> tuple[list[int], list[int]]:
         # All suffixes whose next smaller one this is are now the next of their groups.
         while i >= 0 and next_smaller[i] == suffix:
             prefix = prefixes[i]
-            order[slot[prefix]] = i
-            slot[prefix] += 1
+            place = slot[prefix]
+            order[place], slot[prefix] = i, place + 1
             i = previous_smaller[i]
     order = order[len(ends):]
     return [owner[i] for i in order], [i - begin[owner[i]] for i in order]
@@ -81,27 +82,35 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     """``text, first, last, hash``: each anchor with the first and last window that name it.
 
     Texts shorter than ``length`` have none. Positions count from the start of ``data``."""
-    windows = len(data) - length + 1
-    if windows <= 0:
+    if len(data) < length:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    place = np.arange(len(data) - ANCHOR + 1)
-    hashes = SpanHasher(data)(place, place + ANCHOR)
-    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | place.astype(np.uint64)
+    # Three words of 8 bytes, the last two of which overlap, cover the 20 bytes of an anchor.
+    words = np.ndarray(len(data) - 7, np.uint64, np.ascontiguousarray(data), strides=(1,)) * MIX
+    words ^= words >> HALF
+    hashes = words[:-12] * MIX
+    for more in (words[8:-4], words[12:]):
+        hashes += more
+        hashes *= MIX
+        hashes ^= hashes >> HALF
+    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint32)
     width, wanted = 1, length - ANCHOR + 1
     while 2 * width <= wanted:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     if width < wanted:
         least = np.minimum(least[:width - wanted], least[wanted - width:])
-    text = np.searchsorted(offsets, np.arange(windows), "right") - 1
-    inside = np.flatnonzero(np.arange(windows) + length <= offsets[text + 1])
-    at = (least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = text[inside]
-    new = np.flatnonzero((at[1:] != at[:-1]) | (text[1:] != text[:-1])) + 1
-    first, last = np.append(0, new), np.append(new - 1, len(at) - 1)
-    if not len(at):
-        first = last = np.empty(0, np.int64)
-    return text[first], inside[first], inside[last], hashes[at[first]]
+    at = least.astype(np.uint32)
+    # Runs of windows with the same anchor, cut where a text's windows begin and end.
+    windows = np.diff(offsets) - length + 1
+    begin = offsets[:-1][windows > 0]
+    edge = np.concatenate(([True], at[1:] != at[:-1], [True]))
+    edge[begin] = edge[begin + windows[windows > 0]] = True
+    edges = np.flatnonzero(edge)
+    first, last = edges[:-1], edges[1:] - 1
+    text = np.searchsorted(offsets, first, "right") - 1
+    inside = first + length <= offsets[text + 1]
+    text, first, last = text[inside], first[inside], last[inside]
+    return text, first, last, hashes[at[first]]
 
 
 def merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -284,19 +293,22 @@ def _surroundings(texts: DataFrame, shared: DataFrame, repeated: DataFrame, leng
 
 def repeated_windows(pieces: list[bytes], ids: list[int], length: int) -> Iterator[tuple[int, int]]:
     """Number of the piece and start of every window that a piece with a smaller id holds too."""
-    numbers, starts = suffix_order(pieces)
+    last = [len(piece) - length for piece in pieces]
     run: list[tuple[int, int]] = []
     window = b""
-    for number, start in zip([*numbers, -1], [*starts, 0]):
-        own = pieces[number][start:start + length] if number >= 0 else b""
-        if number >= 0 and len(own) < length:
+    for number, start in zip(*suffix_order(pieces)):
+        if start > last[number]:
             continue
+        own = pieces[number][start:start + length]
         if own != window:
             if len(run) > 1:
                 least = min(ids[k] for k, _ in run)
                 yield from ((k, s) for k, s in run if ids[k] > least)
             run, window = [], own
         run.append((number, start))
+    if len(run) > 1:
+        least = min(ids[k] for k, _ in run)
+        yield from ((k, s) for k, s in run if ids[k] > least)
 
 
 def spans_of(windows: Iterable[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int]]:
@@ -319,23 +331,24 @@ def _repeated_spans(met: DataFrame, length: int) -> DataFrame:
             key, ids, start, end = (table.column(c).to_numpy() for c in ("key", "id", "start", "end"))
             pieces = table.column("piece").combine_chunks()
             known = pieces.is_null().to_numpy(zero_copy_only=False)
+            contents, owners = pieces.to_pylist(), ids.tolist()
             out = [np.stack((ids[known], start[known], end[known]))]
             edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
             several = np.flatnonzero(np.diff(edges) > 1)
             found: list[tuple[int, int, int]] = []
             for lo, hi in zip(edges[several].tolist(), edges[several + 1].tolist()):
                 first: dict[bytes, list[int]] = {}
-                for row, piece in enumerate(pieces[lo:hi].to_pylist(), lo):
+                for row, piece in enumerate(contents[lo:hi], lo):
                     if piece is None:
                         continue
                     rows = first.setdefault(piece, [row])  # rows of a key ascend by id
-                    if ids[rows[0]] < ids[row]:
+                    if owners[rows[0]] < owners[row]:
                         found.append((ids[row], start[row], end[row]))
                     elif rows[0] != row:
                         rows.append(row)
                 if len(first) > 1:
                     own = list(first.values())
-                    least = [int(ids[rows[0]]) for rows in own]
+                    least = [owners[rows[0]] for rows in own]
                     for k, s, e in spans_of(repeated_windows(list(first), least, length), length):
                         found += [(ids[r], start[r] + s, start[r] + e) for r in own[k]]
             if found:
@@ -363,7 +376,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     number, text = F.col(id_column).cast("long"), F.coalesce(F.col(text_column), F.lit(""))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = max(8 * partitions, size // BLOCK_BYTES)
+    # Each block sends a row to each bucket, so more blocks than even tasks need would cost more rows.
+    blocks = max(4 * partitions, size // BLOCK_BYTES)
     buckets = max(partitions, size // (16 * BLOCK_BYTES))
 
     def block_of(key: Column) -> Column:
