@@ -194,7 +194,8 @@ def packed(block: int, edges: np.ndarray, columns: list[np.ndarray]) -> pa.Table
 def _replies(sent: DataFrame, kinds: list[type], answer: Callable[..., np.ndarray]) -> DataFrame:
     """``block, bucket, reply``: the state of each value sent, where any isn't 0.
 
-    ``answer`` sees all values of a bucket. Blocks send each value once, so frequent ones stay few."""
+    ``answer`` sees all values of a bucket. Blocks send each value once, so frequent ones stay few. All
+    readers share the last shuffle, so each answer is computed once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
             bucket = table.column("bucket").to_numpy()
@@ -214,7 +215,7 @@ def _replies(sent: DataFrame, kinds: list[type], answer: Callable[..., np.ndarra
                     names=["block", "bucket", "reply"])
 
     return (sent.repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(run, "block long, bucket long, reply binary"))
+            .mapInArrow(run, "block long, bucket long, reply binary").repartition("block"))
 
 
 def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
