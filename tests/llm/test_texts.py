@@ -128,3 +128,13 @@ def test_links_of_long_near_duplicates_are_counted_once(spark, monkeypatch):
     got = jaccard_join.near_duplicate_classes(
         spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(i, i - i % 2, 1) for i, _ in docs}
+
+
+def test_repeated_passages_of_odd_rows(spark):
+    passage = "".join(chr(97 + i * i % 26) + str(i) for i in range(40))
+    docs = [(1, passage, 7), (None, passage, 7), (None, None, 7), (2, passage + "!", 7), (3, passage, 7),
+            (3, passage, 7), (4, "x" * 49, 7), (5, "ab" * 60_000, 7), (6, "ab" * 60_000 + "c", 7)]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string, block int"))
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in got.collect())
+    assert kept == sorted([(0, ""), (0, passage), (1, passage), (2, "!"), (3, ""), (3, ""), (4, "x" * 49),
+                           (5, "ab" * 60_000), (6, "c")])
