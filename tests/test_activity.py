@@ -60,3 +60,11 @@ def test_written_statistics_equal_the_returned_ones(spark, data_dir, tmp_path):
                                      spark.read.parquet(f"{tmp_path}/people"))
     returned = post_stats.post_stats(spark, root)
     assert written.exceptAll(returned).count() == 0 and written.count() == returned.count() > 0
+
+
+def test_engaged_people_are_not_shuffled_once_per_tick(spark):
+    rows = [(1, person, 100 * person, act.LIKE) for person in (3, 2, 1)]
+    got = act.engaged_people(frame(spark, rows), 150, 100)
+    assert {(r.tick, tuple(r.people)) for r in got.collect()} == {
+        (200, (1,)), (300, (1, 2)), (400, (1, 2, 3))}
+    assert "hashpartitioning(tick" not in got._jdf.queryExecution().toString()
