@@ -65,8 +65,10 @@ def knee_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Posts at or beyond the knee threshold of the fixed-centre distances."""
-    scored = _scored(spark, root)
+    """Posts at or beyond the knee threshold of the fixed-centre distances.
+
+    Texts are read and scored once, for the threshold and the posts alike."""
+    scored = materialize(_scored(spark, root).select("post_id", "person_id", "d2"), "scored")
     row = cluster.knee_threshold(scored, PERCENTILE).first()
     flagged = cluster.flag_outliers(scored, row["threshold"] if row else None)
     return flagged.select("post_id", "person_id", "d2")

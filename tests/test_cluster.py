@@ -4,6 +4,7 @@ import random
 import pytest
 
 from social_stream.operators import cluster
+from social_stream.plans import vocabulary
 
 BASE = [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0), (1.0, 1.0), (5.0, 5.0), (5.0, 6.0), (6.0, 5.0),
         (6.0, 6.0)]
@@ -75,3 +76,8 @@ def test_text_features(spark):
     got = {r.post_id: (r.unique_words, r.unique_bigrams)
            for r in cluster.text_features(posts).collect()}
     assert got == {2: (2, 0), 3: (4, 2), 4: (1, 1), 5: (4, 2), 6: (1, 1), 7: (1, 0)}
+
+
+def test_outliers_are_flagged_without_reading_the_texts_again(spark, data_dir):
+    flagged = vocabulary.flag_outliers(spark, f"{data_dir}/sf0.001")
+    assert not [path for path in flagged.inputFiles() if "post_events" in path]
