@@ -23,11 +23,13 @@ AUTHOR_SCHEMA = "tick long, person_id long"
 def close_periods(store: BatchStore, arrived: DataFrame, complete: int, rules: refits.Rules) -> None:
     """Write clusters and authors of the periods that end by ``complete`` (microseconds)."""
     spark = store.spark
-    new = dedup.distinct_posts(arrived.where("post_id is not null")).join(
-        store.earlier("posts", "post_id long"), "post_id", "left_anti")
-    store.write("posts", new.select("post_id"))
+    arrived = arrived.where("post_id is not null")
+    ids = store.write("posts", arrived.select("post_id").distinct().join(
+        store.earlier("posts", "post_id long"), "post_id", "left_anti"))
+    # Texts are read once; all that follows works on their grid points.
+    new = dedup.distinct_posts(arrived.join(ids, "post_id", "left_semi"))
     points = store.previous("waiting", POINT_SCHEMA).unionByName(
-        refits.grid_points(cluster.text_features(new), rules.step))
+        store.write("points", refits.grid_points(cluster.text_features(new), rules.step)))
     ended = F.col("tick") <= complete // (rules.step * 1_000_000) * rules.step
     store.write("waiting", points.where(~ended))
     points = store.write("closed", points.where(ended))
@@ -65,7 +67,7 @@ def unusual_stream(posts: DataFrame, store: str, checkpoint: str, rules: refits.
             F.lit("post").alias("kind"), F.unix_micros("received_at").alias("received_at")), ["post"], delay)
         if complete is not None:
             close_periods(tables, arrived, complete, rules)
-        tables.forget("arrived", "closed", "histograms", "histogram", "model", "waiting", "progress")
+        tables.forget("arrived", "points", "closed", "histograms", "histogram", "model", "waiting", "progress")
 
     writer = on_time.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if trigger:

@@ -133,3 +133,16 @@ def test_stored_clusters_of_all_posts(spark, data_dir):
     same_fits(got, plain_fits(rows, refits.Rules()))
     assert len(got) > 10 and vocabulary.unusual_activity(spark, root).count() > 0
     assert read_table(spark, root, "post_events").count() > len(rows)
+
+
+def test_the_stream_reads_texts_once(spark, posts, tmp_path, monkeypatch):
+    texts = []
+    write = BatchStore.write
+
+    def watching(self, table, df, *key):
+        if "regexp_replace" in df._jdf.queryExecution().toString():
+            texts.append((table, self.batch_id))
+        return write(self, table, df, *key)
+    monkeypatch.setattr(BatchStore, "write", watching)
+    start(spark, posts, tmp_path, 1).awaitTermination()
+    assert texts == [("points", 0)]
